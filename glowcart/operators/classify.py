@@ -96,12 +96,16 @@ def _band_of(value: Column, edges: Column) -> Column:
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: str = "monetary",
-                 bands: int = 64) -> DataFrame:
+                 bands: int | None = None, rows_per_band: int = 20) -> DataFrame:
     """Majority rank of the k nearest training rows (unscaled Euclidean) for every test row.
 
     Distance ties go to the training row with the lower (customer_id, record_date,
-    then remaining columns); vote ties go to the lower rank.
+    then remaining columns); vote ties go to the lower rank.  By default the band
+    count follows the training size (about ``rows_per_band`` rows per band, which
+    measured fastest); the result does not depend on it.
     """
+    if bands is None:
+        bands = int(min(max(train.count() // rows_per_band, 16), 8192))
     edge_row = _band_edges(train, band_feature, bands)
     edges = F.col("_edges")
     tr = (_with_edges(train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS]), edge_row)
