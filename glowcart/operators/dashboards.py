@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glowcart.functions.expressions import labelled_series, shipping_label, voucher_payment
+from glowcart.functions.expressions import labelled_series, month_label, shipping_label, voucher_payment
 from glowcart.operators import rfm, sales
 
 SUM_MONEY = sales.SUM_MONEY
@@ -23,7 +23,6 @@ def _mix(units: DataFrame, party: str, attribute: str, name: str) -> DataFrame:
 
 
 def _monthly_series(monthly: DataFrame, party: str, name: str) -> DataFrame:
-    from glowcart.functions.expressions import month_label
     label = month_label(F.col("orders_year"), F.col("orders_month"))
     return monthly.groupBy(party).agg(
         labelled_series(label, F.col("amount"), order=[F.col("orders_year"), F.col("orders_month")]).alias(name))

@@ -7,6 +7,12 @@ third of the table.  ``position_within`` instead range-partitions on
 rows inside each task, and adds to each run of a key the number of its rows in
 earlier tasks.  The offsets come from a table with one row per (task, key) run,
 whose window per key spans at most as many rows as there are partitions.
+
+The numbered rows are materialised once with ``checkpoint()`` (in the shared
+checkpoint folder) before the offsets are computed from them.  Range boundaries
+are sampled per shuffle, so evaluating the range shuffle twice could cut the
+data at different places; reading both branches from one written copy keeps the
+task numbering consistent, and also survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glowcart.session import checkpoint_root
+
 
 def position_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
                     num_partitions: int | None = None) -> DataFrame:
@@ -25,9 +33,11 @@ def position_within(df: DataFrame, keys: list[str], order: list[Column], name: s
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
               else df.repartitionByRange(*sort_cols))
+    checkpoint_root(df.sparkSession)
     tagged = (ranged.sortWithinPartitions(*sort_cols)
               .withColumn("_run_part", F.spark_partition_id())
-              .withColumn("_run_row", F.monotonically_increasing_id()))
+              .withColumn("_run_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     run_keys = ["_run_part", *keys]
     runs = (tagged.groupBy(*run_keys)
             .agg(F.min("_run_row").alias("_run_first"), F.count(F.lit(1)).alias("_run_rows")))
