@@ -28,6 +28,10 @@ VOUCHER_RATES = {
     "25% Off": "0.75",
 }
 
+# The shop's server charged 25% Off orders at 75 times the amount (the browser showed 0.75);
+# compatibility mode reproduces that multiplier.
+SERVER_25_OFF_MULTIPLIER = "75"
+
 # Prize-wheel zones: zone = ceil((degrees mod 360) / 60), and the prize each zone shows.
 WHEEL_PRIZES = {
     1: "Thank You",
@@ -68,16 +72,22 @@ def department(category: Column) -> Column:
             .when(category.isin(*LIP_CATEGORIES), F.lit("lips")))
 
 
-def voucher_rate(voucher: Column) -> Column:
-    """Payable share of the amount for an exact voucher label, NULL when unknown."""
-    rates = _map_literal(VOUCHER_RATES, T.StringType(),
-                         lambda v: F.lit(Decimal(v)).cast(T.DecimalType(3, 2)))
-    return F.try_element_at(rates, voucher)
+def voucher_rate(voucher: Column, compat: bool = False) -> Column:
+    """Payable share of the amount for an exact voucher label, NULL when unknown.
+
+    With ``compat`` 25% Off multiplies by 75, as the shop's server did.
+    """
+    rates = dict(VOUCHER_RATES)
+    if compat:
+        rates["25% Off"] = SERVER_25_OFF_MULTIPLIER
+    mapping = _map_literal(rates, T.StringType(), lambda v: F.lit(Decimal(v)).cast(T.DecimalType(4, 2)))
+    return F.try_element_at(mapping, voucher)
 
 
-def voucher_payment(amount: Column, voucher: Column, scale_type: T.DecimalType | None = None) -> Column:
+def voucher_payment(amount: Column, voucher: Column, scale_type: T.DecimalType | None = None,
+                    compat: bool = False) -> Column:
     """Amount times the voucher rate, rounded half up to cents, in decimal arithmetic."""
-    paid = F.round(amount * voucher_rate(voucher), 2)
+    paid = F.round(amount * voucher_rate(voucher, compat), 2)
     return paid.cast(scale_type) if scale_type is not None else paid
 
 

@@ -22,10 +22,22 @@ def lookup_by_keys(table: DataFrame, keys: DataFrame, on: list[str], columns: li
     return found.select(*columns) if columns else found
 
 
-def catalog_by_department(products: DataFrame, min_stock: int = 10) -> DataFrame:
-    """Products of the face, eyes and lips departments with stock above ``min_stock``."""
+# The categories the shop's department queries applied the stock rule to; an operator
+# precedence slip left the other categories unfiltered.
+STOCK_RULE_CATEGORIES_AS_WRITTEN = ("Foundation", "Eyebrow", "Lipstick")
+
+
+def catalog_by_department(products: DataFrame, min_stock: int = 10, compat: bool = False) -> DataFrame:
+    """Products of the face, eyes and lips departments with stock above ``min_stock``.
+
+    With ``compat`` the stock rule applies only to Foundation, Eyebrow and Lipstick,
+    as the shop's queries were written.
+    """
     dep = department(F.col("product_category"))
-    return (products.filter(dep.isNotNull() & (F.col("product_stock") > min_stock))
+    in_stock = F.col("product_stock") > min_stock
+    if compat:
+        in_stock = in_stock | ~F.col("product_category").isin(*STOCK_RULE_CATEGORIES_AS_WRITTEN)
+    return (products.filter(dep.isNotNull() & in_stock)
             .select(dep.alias("department"), "product_id", "product_category", "product_brand",
                     "product_name", "product_price", "product_stock"))
 

@@ -76,9 +76,13 @@ def customer_dashboard(customers: DataFrame, orders: DataFrame, details: DataFra
                       "previous_rank", "rank_diff", "change_label", "rank_history")
 
 
-def voucher_check(orders: DataFrame) -> DataFrame:
-    """Recompute each order's payment from amount and voucher; flag stored payments that differ."""
-    expected = voucher_payment(F.col("orders_amount"), F.col("voucher_applied")).cast("decimal(18,2)")
+def voucher_check(orders: DataFrame, compat: bool = False) -> DataFrame:
+    """Recompute each order's payment from amount and voucher; flag stored payments that differ.
+
+    With ``compat`` 25% Off is recomputed with the server's multiplier of 75.
+    """
+    expected = voucher_payment(F.col("orders_amount"), F.col("voucher_applied"), compat=compat).try_cast(
+        "decimal(18,2)")
     return orders.select("orders_id", "voucher_applied", "orders_amount", "orders_payment",
                          expected.alias("expected_payment"),
                          (expected == F.col("orders_payment")).alias("matches"))

@@ -29,13 +29,19 @@ def rank_history(snapshots: DataFrame) -> DataFrame:
     return reduced_ranks(snapshots).withColumn("position", F.row_number().over(w))
 
 
-def rank_change(snapshots: DataFrame) -> DataFrame:
-    """Newest rank, the rank on the date before it, previous - current, and its label."""
+def rank_change(snapshots: DataFrame, compat: bool = False) -> DataFrame:
+    """Newest rank, the rank on the date before it, previous - current, and its label.
+
+    With ``compat`` a missing previous rank counts as 0, as the shop's seller page did,
+    so a first rank of 2 gives -2 (Medium Change) and a first rank of 5 has no label.
+    """
     w = Window.partitionBy("customer_id").orderBy(F.desc("record_date"))
     ranked = (reduced_ranks(snapshots)
               .withColumn("previous_rank", F.lead("rfm_rank").over(w))
               .withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1))
+    if compat:
+        ranked = ranked.withColumn("previous_rank", F.coalesce(F.col("previous_rank"), F.lit(0)))
     diff = (F.col("previous_rank") - F.col("rfm_rank")).cast("int")
     return ranked.select("customer_id", F.col("record_date").alias("latest_date"),
                          F.col("rfm_rank").alias("current_rank"), "previous_rank",

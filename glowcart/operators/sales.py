@@ -69,15 +69,17 @@ def monthly_totals(orders: DataFrame, party: str) -> DataFrame:
                  F.count("orders_no").alias("order_count")))
 
 
-def _with_month_position(monthly: DataFrame, party: str) -> DataFrame:
+def _with_month_position(monthly: DataFrame, party: str, compat: bool = False) -> DataFrame:
     # One row per month after aggregation, so a party's window is bounded by the calendar.
-    w = Window.partitionBy(party).orderBy("orders_year", "orders_month")
+    # ``compat`` numbers months by month, then year, as the shop's spend chart did.
+    order = ["orders_month", "orders_year"] if compat else ["orders_year", "orders_month"]
+    w = Window.partitionBy(party).orderBy(*order)
     return (monthly.withColumn("month_label", month_label(F.col("orders_year"), F.col("orders_month")))
             .withColumn("position", F.row_number().over(w)))
 
 
-def customer_monthly_spend(orders: DataFrame) -> DataFrame:
-    monthly = _with_month_position(monthly_totals(orders, "customer_id"), "customer_id")
+def customer_monthly_spend(orders: DataFrame, compat: bool = False) -> DataFrame:
+    monthly = _with_month_position(monthly_totals(orders, "customer_id"), "customer_id", compat)
     return monthly.select("customer_id", "orders_year", "orders_month", "month_label", "amount", "position")
 
 
@@ -112,58 +114,89 @@ def growth_pct(latest, previous) -> F.Column:
             .otherwise(round_half_up(ratio, 2)))
 
 
-def _latest_two(monthly: DataFrame, value: str) -> DataFrame:
-    # Newest month first; lead() reads the latest earlier month that has orders.
-    w = Window.partitionBy("seller_id").orderBy(F.desc("orders_year"), F.desc("orders_month"))
+def _latest_two(monthly: DataFrame, value: str, compat: bool = False) -> DataFrame:
+    # Newest month first; lead() reads the latest earlier month that has orders.  ``compat``
+    # keeps the shop's literal order (year ascending, month descending), whose first row is
+    # the last month of the earliest year.
+    order = ([F.asc("orders_year"), F.desc("orders_month")] if compat
+             else [F.desc("orders_year"), F.desc("orders_month")])
+    w = Window.partitionBy("seller_id").orderBy(*order)
     return (monthly.withColumn("_prev", F.lead(value).over(w))
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .withColumn("latest_month", month_label(F.col("orders_year"), F.col("orders_month"))))
 
 
-def sales_growth(orders: DataFrame) -> DataFrame:
+def sales_growth(orders: DataFrame, compat: bool = False) -> DataFrame:
     """Latest month's sales per seller and the change from the previous month with orders."""
-    top = _latest_two(monthly_totals(orders, "seller_id"), "amount")
+    top = _latest_two(monthly_totals(orders, "seller_id"), "amount", compat)
     return top.select("seller_id", "latest_month", F.col("amount").alias("latest_sales"),
                       F.col("_prev").alias("previous_sales"),
                       growth_pct(F.col("amount"), F.col("_prev")).alias("sales_growth_pct"))
 
 
-def order_growth(orders: DataFrame) -> DataFrame:
+def order_growth(orders: DataFrame, compat: bool = False) -> DataFrame:
     """Latest month's order count per seller and the change from the previous month with orders."""
-    top = _latest_two(monthly_totals(orders, "seller_id"), "order_count")
+    top = _latest_two(monthly_totals(orders, "seller_id"), "order_count", compat)
     return top.select("seller_id", "latest_month", F.col("order_count").alias("latest_order_count"),
                       F.col("_prev").alias("previous_order_count"),
                       growth_pct(F.col("order_count"), F.col("_prev")).alias("order_growth_pct"))
 
 
-def seller_status_counts(orders: DataFrame) -> DataFrame:
-    """Pending (In Progress or Shipped) and Completed order counts per seller, 0 when none."""
-    pending = F.col("orders_status").isin(*PENDING_STATUSES)
+def seller_status_counts(orders: DataFrame, compat: bool = False) -> DataFrame:
+    """Pending (In Progress or Shipped) and Completed order counts per seller, 0 when none.
+
+    With ``compat`` every seller's pending count also includes all Shipped orders of
+    every seller, as the shop's unparenthesised condition did; the global count is a
+    one-row aggregate attached as a scalar.
+    """
     completed = F.col("orders_status") == "Completed"
-    return (orders.groupBy("seller_id")
-            .agg(F.count(F.when(pending, F.col("orders_no"))).alias("pending_count"),
-                 F.count(F.when(completed, F.col("orders_no"))).alias("completed_count")))
+    if not compat:
+        pending = F.col("orders_status").isin(*PENDING_STATUSES)
+        return (orders.groupBy("seller_id")
+                .agg(F.count(F.when(pending, F.col("orders_no"))).alias("pending_count"),
+                     F.count(F.when(completed, F.col("orders_no"))).alias("completed_count")))
+    shipped_all = orders.select(F.count(F.when(F.col("orders_status") == "Shipped", F.col("orders_no")))).scalar()
+    own = (orders.groupBy("seller_id")
+           .agg(F.count(F.when(F.col("orders_status") == "In Progress", F.col("orders_no"))).alias("_own"),
+                F.count(F.when(completed, F.col("orders_no"))).alias("completed_count")))
+    return own.select("seller_id", (F.col("_own") + shipped_all).alias("pending_count"), "completed_count")
 
 
 def _newest_first():
     return [F.col("orders_date").desc(), F.col("orders_id").desc()]
 
 
-def completed_orders(orders: DataFrame) -> DataFrame:
+def completed_orders(orders: DataFrame, seller_id: int | None = None) -> DataFrame:
     """Each seller's Completed orders numbered newest first (skew-safe positions)."""
-    done = orders.filter(F.col("orders_status") == "Completed").select(
+    done = orders.filter(F.col("orders_status") == "Completed")
+    if seller_id is not None:
+        done = done.filter(F.col("seller_id") == seller_id)
+    done = done.select(
         "seller_id", "orders_id", "orders_no", "customer_id", "orders_date", "orders_amount",
         "orders_payment")
     return position_within(done, ["seller_id"], _newest_first())
 
 
-def pending_orders(orders: DataFrame) -> DataFrame:
-    """Each seller's own In Progress or Shipped orders numbered newest first."""
-    pend = orders.filter(F.col("orders_status").isin(*PENDING_STATUSES)).select(
-        "seller_id", "orders_id", "orders_no", "customer_id", "orders_date", "orders_status",
-        "orders_shipping_details")
-    return position_within(pend, ["seller_id"], _newest_first())
+def pending_orders(orders: DataFrame, seller_id: int | None = None, compat: bool = False) -> DataFrame:
+    """Each seller's own In Progress or Shipped orders numbered newest first.
+
+    ``seller_id`` limits the list to one seller.  ``compat`` (which needs a
+    ``seller_id``) shows that seller its own In Progress orders plus every Shipped
+    order of any seller, as the shop's query did.
+    """
+    cols = ["orders_id", "orders_no", "customer_id", "orders_date", "orders_status", "orders_shipping_details"]
+    if compat:
+        if seller_id is None:
+            raise ValueError("compat mode lists one seller's view; pass seller_id")
+        own = (F.col("orders_status") == "In Progress") & (F.col("seller_id") == seller_id)
+        view = orders.filter(own | (F.col("orders_status") == "Shipped")).select(
+            F.lit(seller_id).cast("long").alias("seller_id"), *cols)
+        return position_within(view, ["seller_id"], _newest_first())
+    pend = orders.filter(F.col("orders_status").isin(*PENDING_STATUSES))
+    if seller_id is not None:
+        pend = pend.filter(F.col("seller_id") == seller_id)
+    return position_within(pend.select("seller_id", *cols), ["seller_id"], _newest_first())
 
 
 def purchase_history(orders: DataFrame) -> DataFrame:

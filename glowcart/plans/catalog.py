@@ -17,8 +17,8 @@ WHERE department IS NOT NULL AND product_stock > 10
 """
 
 
-def catalog_by_department(spark: SparkSession, root: str, min_stock: int = 10) -> DataFrame:
-    return catalog.catalog_by_department(tables(spark, root).products, min_stock)
+def catalog_by_department(spark: SparkSession, root: str, min_stock: int = 10, compat: bool = False) -> DataFrame:
+    return catalog.catalog_by_department(tables(spark, root).products, min_stock, compat=compat)
 
 
 SEARCH_PRODUCTS_SQL = """

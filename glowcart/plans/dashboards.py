@@ -81,8 +81,8 @@ FROM shop_orders
 """
 
 
-def voucher_payment(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.voucher_check(tables(spark, root).shop_orders)
+def voucher_payment(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return dashboards.voucher_check(tables(spark, root).shop_orders, compat=compat)
 
 
 CHECKOUT_QUOTES_SQL = f"""

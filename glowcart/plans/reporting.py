@@ -59,8 +59,8 @@ GROUP BY customer_id, orders_year, orders_month
 """
 
 
-def customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
-    return sales.customer_monthly_spend(tables(spark, root).shop_orders)
+def customer_monthly_spend(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return sales.customer_monthly_spend(tables(spark, root).shop_orders, compat=compat)
 
 
 SELLER_MONTHLY_SALES_SQL = """
@@ -131,12 +131,12 @@ ORDER_GROWTH_SQL = _growth_sql("count(orders_no)", "latest_order_count", "previo
                                "order_growth_pct", "BIGINT", 1)
 
 
-def sales_growth(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_growth(tables(spark, root).shop_orders)
+def sales_growth(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return sales.sales_growth(tables(spark, root).shop_orders, compat=compat)
 
 
-def order_growth(spark: SparkSession, root: str) -> DataFrame:
-    return sales.order_growth(tables(spark, root).shop_orders)
+def order_growth(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return sales.order_growth(tables(spark, root).shop_orders, compat=compat)
 
 
 SELLER_STATUS_COUNTS_SQL = """
@@ -147,8 +147,8 @@ FROM shop_orders GROUP BY seller_id
 """
 
 
-def seller_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return sales.seller_status_counts(tables(spark, root).shop_orders)
+def seller_status_counts(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return sales.seller_status_counts(tables(spark, root).shop_orders, compat=compat)
 
 
 COMPLETED_ORDERS_SQL = """

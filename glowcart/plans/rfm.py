@@ -32,8 +32,8 @@ FROM x WHERE rn = 1
 """
 
 
-def rank_change(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rank_change(tables(spark, root).rfm_snapshots)
+def rank_change(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    return rfm.rank_change(tables(spark, root).rfm_snapshots, compat=compat)
 
 
 LATEST_SNAPSHOT_SQL = """
