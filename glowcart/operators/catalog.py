@@ -27,6 +27,17 @@ def lookup_by_keys(table: DataFrame, keys: DataFrame, on: list[str], columns: li
 STOCK_RULE_CATEGORIES_AS_WRITTEN = ("Foundation", "Eyebrow", "Lipstick")
 
 
+def resolve_party(rows: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Attach ``customer_id`` and ``seller_id`` to rows keyed by ``user_id``.
+
+    An account is a customer, a seller, or neither (an administrator); both columns
+    are NULL for user ids found in neither profile table.
+    """
+    cust = customers.select("user_id", "customer_id").dropDuplicates(["user_id"])
+    sell = sellers.select("user_id", "seller_id").dropDuplicates(["user_id"])
+    return rows.join(cust, "user_id", "left").join(sell, "user_id", "left")
+
+
 def catalog_by_department(products: DataFrame, min_stock: int = 10, compat: bool = False) -> DataFrame:
     """Products of the face, eyes and lips departments with stock above ``min_stock``.
 

@@ -106,3 +106,44 @@ def checkout_quotes(customers: DataFrame, carts: DataFrame, prizes_on_day: DataF
     return quotes.select("customer_id", "voucher", "cart_total",
                          voucher_payment(F.col("cart_total"), F.col("voucher")).cast(SUM_MONEY).alias("payment"),
                          "address")
+
+
+def customer_profile_report(customers: DataFrame, orders: DataFrame, details: DataFrame, products: DataFrame,
+                            scored_snapshots: DataFrame) -> DataFrame:
+    """A seller's view of every customer in one row: profile, order summary, rank and spend panels.
+
+    ``scored_snapshots`` should already carry the fresh rank of each customer's
+    newest snapshot, so the rank change compares that fresh rank with the one before.
+    Order lists are summarised (counts and dates) rather than folded into arrays, so
+    the row size does not grow with a heavy buyer's order count.
+    """
+    profile = customers.select(
+        "customer_id", "customer_name", "customer_email", "customer_contact", "customer_gender",
+        shipping_label(F.col("customer_add1"), F.col("customer_add2"), F.col("customer_postal"),
+                       F.col("customer_city"), F.col("customer_state")).alias("address"))
+    pending = F.col("orders_status").isin("In Progress", "Shipped")
+    summary = orders.groupBy("customer_id").agg(
+        F.count(F.when(pending, True)).alias("pending_orders"),
+        F.count(F.when(F.col("orders_status") == "Completed", True)).alias("completed_orders"),
+        F.count(F.when((F.col("orders_status") == "Completed") & (F.col("orders_rated") == 0), True))
+        .alias("unrated_orders"),
+        F.max("orders_date").alias("last_order_date"))
+    lines = sales.matched_lines(orders, details, products, ["customer_id"], ["product_category"])
+    by_cat = _mix(lines.groupBy("customer_id", "product_category")
+                  .agg(F.sum("orders_quantity").cast("bigint").alias("units")),
+                  "customer_id", "product_category", "units_by_category")
+    spend = _monthly_series(sales.monthly_totals(orders, "customer_id"), "customer_id", "monthly_spend")
+    change = rfm.rank_change(scored_snapshots).select("customer_id", "current_rank", "previous_rank", "rank_diff",
+                                                      "change_label")
+    history = (rfm.reduced_ranks(scored_snapshots).groupBy("customer_id")
+               .agg(F.transform(F.sort_array(F.collect_list(F.struct("record_date", "rfm_rank"))),
+                                lambda s: F.struct(s["record_date"].alias("record_date"),
+                                                   s["rfm_rank"].alias("rfm_rank"))).alias("rank_history")))
+    out = profile
+    for panel in (summary, by_cat, spend, change, history):
+        out = out.join(panel, "customer_id", "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("pending_orders", "completed_orders", "unrated_orders")]
+    return out.select("customer_id", "customer_name", "customer_email", "customer_contact", "customer_gender",
+                      "address", *counts, "last_order_date", "current_rank", "previous_rank", "rank_diff",
+                      "change_label", "rank_history", "units_by_category", "monthly_spend")

@@ -95,6 +95,14 @@ def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None
     return cl.classification_report(before.select(F.col("rfm_rank").alias("label"), "prediction"))
 
 
+def scored_snapshots(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The snapshot table with each customer's newest snapshot scored by the stored tree."""
+    if model_path is None:
+        model_path = fresh_path(spark, "rank-tree")
+        train_rank_classifier(spark, root, model_path)
+    return cl.score_snapshots(tables(spark, root).rfm_snapshots, cl.load_model(model_path))
+
+
 def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None = None,
                         store_root: str | None = None) -> DataFrame:
     """Score each customer's newest snapshot with the stored tree and publish the table.
@@ -102,11 +110,8 @@ def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None =
     With no ``model_path`` the tree is trained and stored first, as
     ``train_rank_classifier`` does.
     """
-    if model_path is None:
-        model_path = fresh_path(spark, "rank-tree")
-        train_rank_classifier(spark, root, model_path)
     snapshots = tables(spark, root).rfm_snapshots
-    scored = cl.score_snapshots(snapshots, cl.load_model(model_path))
+    scored = scored_snapshots(spark, root, model_path)
     store = VersionedStore(spark, store_root or fresh_path(spark, "snapshots"))
     store.publish({"rfm_snapshots": scored})
     return store.read("rfm_snapshots", snapshots.schema)

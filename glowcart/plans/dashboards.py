@@ -108,3 +108,16 @@ def checkout_quotes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = tables(spark, root)
     won = on_day(t.prizes, "gameplay_date", as_of, t.shop_orders)
     return dashboards.checkout_quotes(t.shoppers, t.carts, won)
+
+
+def customer_profile_report(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The seller's customer page for every customer at once, with a freshly scored newest rank.
+
+    Snapshots are scored first (training and storing the tree when no ``model_path``
+    is given), so the rank change shows the new rank against the previous one.
+    """
+    from glowcart.plans.classification import scored_snapshots
+
+    t = tables(spark, root)
+    scored = scored_snapshots(spark, root, model_path)
+    return dashboards.customer_profile_report(t.shoppers, t.shop_orders, t.order_details, t.products, scored)

@@ -80,3 +80,20 @@ def test_scoring_overwrites_only_newest_rows(spark, small_dir, scratch):
     assert old_before.exceptAll(old_after).count() == 0
     newest = scored.join(latest, ["customer_id", "record_date"], "left_semi")
     assert newest.filter(F.col("rfm_rank").isNull() & F.col("rfm_score").isNotNull()).count() == 0
+
+
+def test_customer_profile_report(spark, small_dir, scratch):
+    from glowcart.plans import dashboards
+    from glowcart.sources.tables import scan_table
+
+    report = dashboards.customer_profile_report(spark, small_dir, model_path=None).cache()
+    shoppers = scan_table(spark, small_dir, "shoppers")
+    assert report.count() == shoppers.count()
+    assert report.select("customer_id").distinct().count() == shoppers.count()
+    orders = scan_table(spark, small_dir, "shop_orders")
+    per = {r.customer_id: r["count"] for r in orders.groupBy("customer_id").count().collect()}
+    some = report.filter("pending_orders + completed_orders > 0").limit(20).collect()
+    assert some and all(r.pending_orders + r.completed_orders <= per[r.customer_id] for r in some)
+    # Every customer with snapshots has a current rank after scoring, unless the newest row lacks features.
+    ranked = report.filter(F.col("rank_history").isNotNull() & F.col("current_rank").isNull()).count()
+    assert ranked <= report.filter(F.col("rank_history").isNotNull()).count() * 0.05
