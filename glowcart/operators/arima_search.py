@@ -1,0 +1,186 @@
+"""NumPy kernels for choosing an ARIMA(p, d, q) order for one daily series.
+
+The search follows Hyndman and Khandakar (2008):
+
+* d is the number of differences after which a KPSS level-stationarity test no
+  longer rejects at 5% (statistic above 0.463), at most 2; the truncation lag is
+  trunc(3 sqrt(n) / 13).
+* Four starting models, (2,d,2), (0,d,0), (1,d,0) and (0,d,1) - with a constant
+  when d <= 1, and (0,d,0) also without one - are scored by AIC; then p and q move
+  by one (singly or together) and the constant is toggled, taking the first move
+  that lowers the AIC, until no move does.  p, q <= 5 and p + q <= 5.
+* Each candidate is estimated by Hannan-Rissanen regression (a long
+  autoregression gives innovation estimates, then one least-squares fit of the
+  ARMA equation), pulled inside the stationary and invertible region if needed,
+  and scored with its exact Gaussian likelihood from a Kalman filter with sigma^2
+  concentrated out.  AIC = -2 loglik + 2 (p + q + constant + 1).
+
+These are closed-form estimates rather than iterated maximum likelihood, so the
+AIC values are upper bounds of the optimised ones; the order ranking is what the
+search reports.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+KPSS_CRITICAL_5PCT = 0.463
+
+
+def kpss_level(x: np.ndarray) -> float:
+    """KPSS statistic for level stationarity with the short truncation lag."""
+    n = x.shape[0]
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(3.0 * math.sqrt(n) / 13.0)
+    lr = float(e @ e) / n
+    for k in range(1, lags + 1):
+        lr += 2.0 * (1.0 - k / (lags + 1.0)) * float(e[k:] @ e[:-k]) / n
+    if lr <= 0:
+        return 0.0
+    return float(s @ s) / (n * n * lr)
+
+
+def ndiffs(x: np.ndarray, max_d: int = 2) -> int:
+    d = 0
+    while d < max_d and x.shape[0] > 3 and np.ptp(x) > 0 and kpss_level(x) > KPSS_CRITICAL_5PCT:
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def _lags(z: np.ndarray, k: int, start: int) -> np.ndarray:
+    """Columns z_(t-1) .. z_(t-k) for t = start .. n-1."""
+    n = z.shape[0]
+    return np.column_stack([z[start - j:n - j] for j in range(1, k + 1)]) if k else np.empty((n - start, 0))
+
+
+def _roots_ok(coef: np.ndarray) -> bool:
+    """True when 1 - c1 B - ... - ck B^k has all roots outside the unit circle."""
+    if coef.size == 0:
+        return True
+    roots = np.roots(np.concatenate([-coef[::-1], [1.0]]))
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+def _shrink(coef: np.ndarray) -> np.ndarray:
+    scale = 1.0
+    while not _roots_ok(coef * scale) and scale > 1e-3:
+        scale *= 0.9
+    return coef * scale
+
+
+def hannan_rissanen(z: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """AR coefficients phi (z_t = sum phi_i z_(t-i) + ...) and MA coefficients theta."""
+    n = z.shape[0]
+    if p == 0 and q == 0:
+        return np.zeros(0), np.zeros(0)
+    if q == 0:
+        x = _lags(z, p, p)
+        phi, *_ = np.linalg.lstsq(x, z[p:], rcond=None)
+        return _shrink(phi), np.zeros(0)
+    m = min(max(p, q) + int(round(math.log(n) ** 1.5)), n // 3)
+    xa = _lags(z, m, m)
+    a, *_ = np.linalg.lstsq(xa, z[m:], rcond=None)
+    e = np.zeros(n)
+    e[m:] = z[m:] - xa @ a
+    start = m + q
+    if n - start <= p + q + 1:
+        return np.zeros(p), np.zeros(q)
+    x = np.column_stack([_lags(z, p, start), _lags(e, q, start)])
+    beta, *_ = np.linalg.lstsq(x, z[start:], rcond=None)
+    phi, theta = beta[:p], beta[p:]
+    return _shrink(phi), -_shrink(-theta)
+
+
+def arma_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> float:
+    """Exact Gaussian log-likelihood of a zero-mean ARMA, sigma^2 concentrated out (Kalman filter)."""
+    p, q = phi.size, theta.size
+    r = max(p, q + 1)
+    t_mat = np.zeros((r, r))
+    t_mat[:p, 0] = phi
+    t_mat[:-1, 1:] = np.eye(r - 1)
+    rvec = np.zeros(r)
+    rvec[0] = 1.0
+    rvec[1:q + 1] = theta
+    rr = np.outer(rvec, rvec)
+    # Stationary state covariance: vec(P) = (I - T kron T)^-1 vec(R R').
+    big = np.eye(r * r) - np.kron(t_mat, t_mat)
+    p_mat = np.linalg.solve(big, rr.reshape(-1)).reshape(r, r)
+    a = np.zeros(r)
+    n = z.shape[0]
+    ssq, logdet = 0.0, 0.0
+    for t in range(n):
+        f = p_mat[0, 0]
+        if f <= 0:
+            return -math.inf
+        v = z[t] - a[0]
+        ssq += v * v / f
+        logdet += math.log(f)
+        k = (t_mat @ p_mat[:, 0]) / f
+        a = t_mat @ a + k * v
+        p_mat = t_mat @ p_mat @ t_mat.T + rr - np.outer(k, k) * f
+    sigma2 = ssq / n
+    if sigma2 <= 0:
+        return -math.inf
+    return -0.5 * n * (math.log(2.0 * math.pi * sigma2) + 1.0) - 0.5 * logdet
+
+
+def score_order(y: np.ndarray, p: int, d: int, q: int, constant: bool) -> float:
+    """AIC of ARIMA(p, d, q) with or without a constant, estimated as described above."""
+    z = np.diff(y, n=d) if d else y.astype(float)
+    if z.shape[0] <= p + q + 3:
+        return math.inf
+    if constant:
+        z = z - z.mean()
+    try:
+        phi, theta = hannan_rissanen(z, p, q)
+        ll = arma_loglik(z, phi, theta)
+    except (np.linalg.LinAlgError, ValueError):
+        return math.inf
+    if not math.isfinite(ll):
+        return math.inf
+    return -2.0 * ll + 2.0 * (p + q + int(constant) + 1)
+
+
+MOVES = ((-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1))
+
+
+def stepwise_search(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_order: int = 5,
+                    max_d: int = 2) -> list[dict]:
+    """Visit candidate orders stepwise; returns the trace in visiting order with the winner marked."""
+    y = np.asarray(y, dtype=float)
+    d = ndiffs(y, max_d)
+    allow_c = d <= 1
+    scores: dict[tuple[int, int, bool], float] = {}
+    trace: list[tuple[int, int, bool]] = []
+
+    def visit(p: int, q: int, c: bool) -> float:
+        key = (p, q, c)
+        if key not in scores:
+            scores[key] = score_order(y, p, d, q, c)
+            trace.append(key)
+        return scores[key]
+
+    starts = [(2, 2, allow_c), (0, 0, allow_c), (1, 0, allow_c), (0, 1, allow_c)]
+    if allow_c:
+        starts.append((0, 0, False))
+    best = min(starts, key=lambda k: (visit(*k), k))
+    improved = True
+    while improved:
+        improved = False
+        p0, q0, c0 = best
+        options = [(p0 + dp, q0 + dq, c0) for dp, dq in MOVES]
+        if allow_c:
+            options.append((p0, q0, not c0))
+        for p, q, c in options:
+            if not (0 <= p <= max_p and 0 <= q <= max_q and p + q <= max_order):
+                continue
+            if visit(p, q, c) < scores[best]:
+                best = (p, q, c)
+                improved = True
+                break
+    return [{"step": i + 1, "p": p, "d": d, "q": q, "with_constant": c, "aic": scores[(p, q, c)],
+             "chosen": (p, q, c) == best} for i, (p, q, c) in enumerate(trace)]

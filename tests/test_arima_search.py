@@ -1,0 +1,67 @@
+"""ARIMA order search: exact likelihood, differencing choice and recovered orders."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from glowcart.operators import arima_search as A
+
+
+def _dense_arma_loglik(z, phi, theta):
+    n = len(z)
+    psi = np.zeros(n + 200)
+    psi[0] = 1.0
+    for j in range(1, len(psi)):
+        psi[j] = (theta[j - 1] if j - 1 < len(theta) else 0.0) + sum(
+            phi[i] * psi[j - 1 - i] for i in range(len(phi)) if j - 1 - i >= 0)
+    gamma = np.array([psi[:len(psi) - k] @ psi[k:] for k in range(n)])
+    cov = gamma[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    sign, logdet = np.linalg.slogdet(cov)
+    quad = z @ np.linalg.solve(cov, z)
+    sigma2 = quad / n
+    return -0.5 * n * (math.log(2 * math.pi * sigma2) + 1) - 0.5 * logdet
+
+
+def test_kalman_likelihood_matches_dense_gaussian():
+    rng = np.random.default_rng(1)
+    z = rng.normal(size=60)
+    phi, theta = np.array([0.5, -0.2]), np.array([0.3])
+    assert abs(A.arma_loglik(z, phi, theta) - _dense_arma_loglik(z, phi, theta)) < 1e-6
+
+
+def _simulate(phi, theta, n, rng, mean=0.0):
+    e = rng.normal(size=n + 200)
+    z = np.zeros(n + 200)
+    for t in range(len(z)):
+        z[t] = e[t] + sum(phi[i] * z[t - 1 - i] for i in range(len(phi)) if t - 1 - i >= 0) + sum(
+            theta[j] * e[t - 1 - j] for j in range(len(theta)) if t - 1 - j >= 0)
+    return z[200:] + mean
+
+
+def test_differencing_choice():
+    rng = np.random.default_rng(2)
+    assert A.ndiffs(rng.normal(size=400)) == 0
+    assert A.ndiffs(np.cumsum(rng.normal(size=400))) == 1
+    assert A.ndiffs(np.cumsum(np.cumsum(rng.normal(size=400)))) == 2
+
+
+def test_search_finds_simple_orders():
+    rng = np.random.default_rng(3)
+    chosen = lambda y: next(r for r in A.stepwise_search(y) if r["chosen"])
+    ar = chosen(_simulate([0.7], [], 800, rng, mean=50.0))
+    assert ar["d"] == 0 and ar["p"] >= 1 and ar["with_constant"]
+    noise = chosen(rng.normal(size=800))
+    assert (noise["p"], noise["q"]) in ((0, 0), (1, 0), (0, 1))
+    trace = A.stepwise_search(_simulate([], [0.6], 800, rng))
+    assert trace[0]["step"] == 1 and sum(r["chosen"] for r in trace) == 1
+    assert len({(r["p"], r["q"], r["with_constant"]) for r in trace}) == len(trace)
+
+
+def test_job_runs_per_seller(spark, tiny_dir):
+    from glowcart.plans import forecasting
+
+    trace = forecasting.select_arima_order(spark, tiny_dir).collect()
+    sellers = {r.seller_id for r in trace}
+    assert sellers and all(sum(r.chosen for r in trace if r.seller_id == s) == 1 for s in sellers)
