@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glowcart.functions.expressions import CATEGORIES, department
+from glowcart.operators.ordinals import position_within
 
 
 def lookup_by_keys(table: DataFrame, keys: DataFrame, on: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -148,6 +149,35 @@ def product_reviews(products: DataFrame, ratings: DataFrame) -> DataFrame:
                          F.col("mean_score").cast("double").alias("mean_score"))
 
 
+def product_review_pages(products: DataFrame, ratings: DataFrame, page_size: int = 100) -> DataFrame:
+    """Every product's reviews in pages of at most ``page_size``, in the same order as
+    ``product_reviews``.
+
+    A product rated by a tenth of all customers would make one unbounded array;
+    here each review is numbered within its product with skew-safe positions (the
+    hot product's reviews are numbered by many tasks), and a page is one group of
+    ``page_size`` consecutive reviews, so no row grows with the ratings table.
+    Products without reviews keep one row with page 1 and an empty list.
+    """
+    keyed = ratings.join(products.select("product_id"), "product_id", "left_semi").select(
+        "product_id", "rating_time", "rating_score", "rating_review",
+        F.xxhash64("customer_id", "orders_id", "rating_time", "rating_score", "rating_review").alias("_tie"),
+        F.monotonically_increasing_id().alias("_row"))
+    numbered = position_within(keyed, ["product_id"],
+                               [F.col("rating_time").asc(), F.col("rating_score").asc(),
+                                F.col("rating_review").asc(), F.col("_tie").asc(), F.col("_row").asc()],
+                               name="review_no")
+    paged = numbered.withColumn("page", ((F.col("review_no") - 1) / F.lit(page_size)).cast("int") + 1)
+    pages = (paged.groupBy("product_id", "page")
+             .agg(F.transform(F.sort_array(F.collect_list(
+                 F.struct("review_no", "rating_time", "rating_score", "rating_review"))),
+                 lambda r: F.struct(r["rating_time"].alias("rating_time"), r["rating_score"].alias("rating_score"),
+                                    r["rating_review"].alias("rating_review"))).alias("reviews")))
+    empty = (products.select("product_id").join(pages.select("product_id"), "product_id", "left_anti")
+             .select("product_id", F.lit(1).alias("page"), F.array().cast(REVIEW_TYPE).alias("reviews")))
+    return pages.unionByName(empty)
+
+
 def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Cart rows of existing products with today's unit price and display attributes."""
     prods = products.select("product_id", F.col("product_price").alias("unit_price"), "product_name",

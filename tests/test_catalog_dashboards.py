@@ -130,3 +130,20 @@ def test_seller_without_orders_keeps_row(spark, tiny_dir):
     row = out.filter("seller_id = 999999").first()
     assert row.pending_count == 0 and row.completed_count == 0
     assert row.monthly_sales is None and row.latest_month is None
+
+
+def test_review_pages_equal_the_whole_list(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from glowcart.operators import catalog
+    from glowcart.sources.tables import ShopTables
+
+    t = ShopTables(spark, small_dir)
+    whole = {r.product_id: [tuple(x) for x in r.reviews]
+             for r in catalog.product_reviews(t.products, t.ratings).collect()}
+    pages = catalog.product_review_pages(t.products, t.ratings, page_size=7)
+    assert pages.agg(F.max(F.size("reviews"))).first()[0] <= 7
+    joined = {}
+    for r in pages.orderBy("product_id", "page").collect():
+        joined.setdefault(r.product_id, []).extend(tuple(x) for x in r.reviews)
+    assert joined == whole
