@@ -19,6 +19,32 @@ DEFAULT_CONF = {
 }
 
 
+# Settings the jobs are designed for on a large cluster.  Adaptive execution sizes
+# shuffle partitions from measured map output, converts joins to broadcasts only
+# after measuring the small side, and splits skewed partitions (hot sellers,
+# customers and products); scans read 256 MB splits.
+SCALE_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_scale_defaults(spark: SparkSession) -> dict[str, str]:
+    """Set each of ``SCALE_CONF`` that the session leaves unset; returns what was set."""
+    applied = {}
+    for key, value in SCALE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def local_session(app: str = "glowcart", cores: int | str = "*", partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """A local session for tests and command-line runs.

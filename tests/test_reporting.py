@@ -108,3 +108,38 @@ def test_available_vouchers_only_that_day(spark):
         "prize_id long, prize_description string, gameplay_id long, gameplay_date date, customer_id long")
     got = sales.available_vouchers(prizes, dt.date(2024, 12, 31)).collect()
     assert [(r.customer_id, r.prize_description, r.held) for r in got] == [(7, "5% Off", 2)]
+
+
+def test_approx_distinct_buyers_within_bounds(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from glowcart.sources.tables import scan_table
+
+    orders = scan_table(spark, small_dir, "shop_orders")
+    exact = (orders.groupBy("seller_id", "orders_year", "orders_month")
+             .agg(F.countDistinct("customer_id").alias("exact")))
+    got = R.approx_distinct_buyers(spark, small_dir).join(exact, ["seller_id", "orders_year", "orders_month"])
+    rows = got.collect()
+    assert len(rows) == exact.count()
+    rel = [abs(r.buyers - r.exact) / r.exact for r in rows if r.exact > 0]
+    assert all(e <= 0.05 for r, e in zip([r for r in rows if r.exact > 0], rel) if r.exact < 100)
+    assert sum(e <= 0.05 for e in rel) >= 0.95 * len(rel) and max(rel) <= 0.15
+    assert all(r.buyers >= 1 for r in rows)
+
+
+def test_approx_quantiles_rank_bound(spark, small_dir):
+    import math
+
+    from glowcart.sources.tables import scan_table
+
+    amounts = {}
+    for r in scan_table(spark, small_dir, "shop_orders").select("seller_id", "orders_amount").collect():
+        amounts.setdefault(r.seller_id, []).append(float(r.orders_amount))
+    for r in R.approx_order_amount_quantiles(spark, small_dir).collect():
+        values = sorted(amounts[r.seller_id])
+        n = len(values)
+        assert r.n_orders == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
