@@ -123,20 +123,22 @@ def month_label(year: Column, month: Column) -> Column:
 
 
 def labelled_series(label: Column, value: Column, order: list[Column] | None = None,
-                    nulls_last: bool = True) -> Column:
+                    nulls_last: bool = True, where: Column | None = None) -> Column:
     """Aggregate expression folding rows into an ordered array of (label, value).
 
     With ``order`` the array follows those columns; otherwise it is sorted by label
-    ascending with a NULL label last.  Use inside ``groupBy(...).agg``.
+    ascending with a NULL label last.  ``where`` keeps only matching rows (NULL when
+    none match).  Use inside ``groupBy(...).agg``.
     """
+    item = F.struct(label.alias("label"), value.alias("value")).alias("item")
     if order:
-        keyed = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
-                         F.struct(label.alias("label"), value.alias("value")).alias("item"))
-        return F.transform(F.sort_array(F.collect_list(keyed)), lambda s: s["item"])
-    rank = F.when(label.isNull(), F.lit(1)).otherwise(F.lit(0)) if nulls_last else F.lit(0)
-    keyed = F.struct(rank.alias("k0"), label.alias("k1"),
-                     F.struct(label.alias("label"), value.alias("value")).alias("item"))
-    return F.transform(F.sort_array(F.collect_list(keyed)), lambda s: s["item"])
+        keyed = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], item)
+    else:
+        rank = F.when(label.isNull(), F.lit(1)).otherwise(F.lit(0)) if nulls_last else F.lit(0)
+        keyed = F.struct(rank.alias("k0"), label.alias("k1"), item)
+    collected = F.collect_list(keyed if where is None else F.when(where, keyed))
+    folded = F.transform(F.sort_array(collected), lambda s: s["item"])
+    return folded if where is None else F.when(F.size(collected) > 0, folded)
 
 
 def round_half_up(value: Column, places: int) -> Column:

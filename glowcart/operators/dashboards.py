@@ -9,10 +9,11 @@ so their size is bounded by the catalogue and the calendar, not by order volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glowcart.functions.expressions import labelled_series, month_label, shipping_label, voucher_payment
+from glowcart.functions.expressions import (PENDING_STATUSES, change_label, labelled_series, month_label,
+                                            shipping_label, voucher_payment)
 from glowcart.operators import rfm, sales
 
 SUM_MONEY = sales.SUM_MONEY
@@ -28,22 +29,56 @@ def _monthly_series(monthly: DataFrame, party: str, name: str) -> DataFrame:
         labelled_series(label, F.col("amount"), order=[F.col("orders_year"), F.col("orders_month")]).alias(name))
 
 
+def _unit_mixes(lines: DataFrame, party: str, attributes: dict[str, str]) -> DataFrame:
+    """Units per (party, attribute value) for several attributes in one aggregate, folded into arrays.
+
+    Each line is exploded once per attribute, so the join feeding ``lines`` runs once
+    for all panels; partial aggregation collapses the copies before the shuffle.
+    """
+    tagged = lines.select(party, "orders_quantity", F.explode(F.array(*[
+        F.struct(F.lit(panel).alias("panel"), F.col(column).alias("label"))
+        for panel, column in attributes.items()])).alias("m"))
+    units = (tagged.groupBy(party, F.col("m.panel").alias("panel"), F.col("m.label").alias("label"))
+             .agg(F.sum("orders_quantity").cast("bigint").alias("units")))
+    return units.groupBy(party).agg(*[
+        labelled_series(F.col("label"), F.col("units"), where=F.col("panel") == panel).alias(panel)
+        for panel in attributes])
+
+
 def seller_dashboard(sellers: DataFrame, orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per seller: growth figures, status counts, unit mixes and the monthly series."""
-    monthly = sales.monthly_totals(orders, "seller_id")
-    growth_s = sales.sales_growth(orders).select("seller_id", "latest_month", "latest_sales", "sales_growth_pct")
-    growth_o = sales.order_growth(orders).select("seller_id", "latest_order_count", "order_growth_pct")
-    status = sales.seller_status_counts(orders)
+    """One row per seller: growth figures, status counts, unit mixes and the monthly series.
+
+    One aggregate over the orders gives monthly sales, order counts and status
+    counts; the growth figures, the monthly series and the seller totals all derive
+    from it.  One join of lines with products and orders feeds both unit mixes.
+    """
+    pending = F.col("orders_status").isin(*PENDING_STATUSES)
+    completed = F.col("orders_status") == "Completed"
+    monthly = (orders.groupBy("seller_id", "orders_year", "orders_month")
+               .agg(F.sum("orders_amount").cast(SUM_MONEY).alias("amount"),
+                    F.count("orders_no").alias("order_count"),
+                    F.count(F.when(pending, F.col("orders_no"))).alias("_pending"),
+                    F.count(F.when(completed, F.col("orders_no"))).alias("_completed")))
+    w = Window.partitionBy("seller_id").orderBy(F.desc("orders_year"), F.desc("orders_month"))
+    latest = (monthly.withColumn("_prev_amount", F.lead("amount").over(w))
+              .withColumn("_prev_count", F.lead("order_count").over(w))
+              .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+              .select("seller_id",
+                      month_label(F.col("orders_year"), F.col("orders_month")).alias("latest_month"),
+                      F.col("amount").alias("latest_sales"),
+                      sales.growth_pct(F.col("amount"), F.col("_prev_amount")).alias("sales_growth_pct"),
+                      F.col("order_count").alias("latest_order_count"),
+                      sales.growth_pct(F.col("order_count"), F.col("_prev_count")).alias("order_growth_pct")))
+    label = month_label(F.col("orders_year"), F.col("orders_month"))
+    totals = monthly.groupBy("seller_id").agg(
+        F.sum("_pending").alias("pending_count"), F.sum("_completed").alias("completed_count"),
+        labelled_series(label, F.col("amount"), order=[F.col("orders_year"), F.col("orders_month")])
+        .alias("monthly_sales"))
     lines = sales.matched_lines(orders, details, products, ["seller_id"], ["product_category", "product_brand"])
-    by_cat = _mix(lines.groupBy("seller_id", "product_category")
-                  .agg(F.sum("orders_quantity").cast("bigint").alias("units")),
-                  "seller_id", "product_category", "units_by_category")
-    by_brand = _mix(lines.groupBy("seller_id", "product_brand")
-                    .agg(F.sum("orders_quantity").cast("bigint").alias("units")),
-                    "seller_id", "product_brand", "units_by_brand")
-    series = _monthly_series(monthly, "seller_id", "monthly_sales")
+    mixes = _unit_mixes(lines, "seller_id", {"units_by_category": "product_category",
+                                             "units_by_brand": "product_brand"})
     out = sellers.select("seller_id")
-    for panel in (growth_s, growth_o, status, by_cat, by_brand, series):
+    for panel in (latest, totals, mixes):
         out = out.join(panel, "seller_id", "left")
     return out.select("seller_id", "latest_month", "latest_sales", "sales_growth_pct", "latest_order_count",
                       "order_growth_pct",
@@ -56,21 +91,22 @@ def customer_dashboard(customers: DataFrame, orders: DataFrame, details: DataFra
                        snapshots: DataFrame) -> DataFrame:
     """One row per customer: unit mixes, monthly spend, rank change and rank history."""
     lines = sales.matched_lines(orders, details, products, ["customer_id"], ["product_category", "product_brand"])
-    by_brand = _mix(lines.groupBy("customer_id", "product_brand")
-                    .agg(F.sum("orders_quantity").cast("bigint").alias("units")),
-                    "customer_id", "product_brand", "units_by_brand")
-    by_cat = _mix(lines.groupBy("customer_id", "product_category")
-                  .agg(F.sum("orders_quantity").cast("bigint").alias("units")),
-                  "customer_id", "product_category", "units_by_category")
+    mixes = _unit_mixes(lines, "customer_id", {"units_by_brand": "product_brand",
+                                               "units_by_category": "product_category"})
     spend = _monthly_series(sales.monthly_totals(orders, "customer_id"), "customer_id", "monthly_spend")
-    change = rfm.rank_change(snapshots).select("customer_id", "current_rank", "previous_rank", "rank_diff",
-                                               "change_label")
-    history = (rfm.reduced_ranks(snapshots).groupBy("customer_id")
+    reduced = rfm.reduced_ranks(snapshots)
+    w = Window.partitionBy("customer_id").orderBy(F.desc("record_date"))
+    change = (reduced.withColumn("previous_rank", F.lead("rfm_rank").over(w))
+              .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+              .select("customer_id", F.col("rfm_rank").alias("current_rank"), "previous_rank"))
+    diff = (F.col("previous_rank") - F.col("current_rank")).cast("int")
+    change = change.select("*", diff.alias("rank_diff"), change_label(diff).alias("change_label"))
+    history = (reduced.groupBy("customer_id")
                .agg(F.transform(F.sort_array(F.collect_list(F.struct("record_date", "rfm_rank"))),
                                 lambda s: F.struct(s["record_date"].alias("record_date"),
                                                    s["rfm_rank"].alias("rfm_rank"))).alias("rank_history")))
     out = customers.select("customer_id")
-    for panel in (by_brand, by_cat, spend, change, history):
+    for panel in (mixes, spend, change, history):
         out = out.join(panel, "customer_id", "left")
     return out.select("customer_id", "units_by_brand", "units_by_category", "monthly_spend", "current_rank",
                       "previous_rank", "rank_diff", "change_label", "rank_history")
