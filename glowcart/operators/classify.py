@@ -53,7 +53,9 @@ def split_train_test(rows: DataFrame, test_size: float = 0.2, seed: int = 0) ->
 
 
 def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="features")
+    # Missing features become NaN when predicting (training rows are complete); a tree
+    # sends NaN down the "greater than" side of every split, so each row still gets a rank.
+    return VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="features", handleInvalid="keep")
 
 
 def fit_rank_tree(train: DataFrame, max_bins: int = 1024, seed: int = 0) -> PipelineModel:
@@ -100,7 +102,9 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
     """Majority rank of the k nearest training rows (unscaled Euclidean) for every test row.
 
     Distance ties go to the training row with the lower (customer_id, record_date,
-    then remaining columns); vote ties go to the lower rank.  By default the band
+    then remaining columns); vote ties go to the lower rank.  Training rows must have
+    all seven features; a test row missing some is compared on the features it has,
+    and one missing the band feature is compared with every band.  By default the band
     count follows the training size (about ``rows_per_band`` rows per band, which
     measured fastest); the result does not depend on it.
     """
@@ -118,7 +122,7 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
         total = F.lit(0.0)
         for c in RFM_FEATURES:
             d = F.col(c).cast("double") - F.col(f"t_{c}").cast("double")
-            total = total + d * d
+            total = total + F.coalesce(d * d, F.lit(0.0))
         return total
 
     tie_order = [F.col("d2")] + [F.col(f"t_{c}") for c in SNAPSHOT_COLUMNS]
@@ -132,7 +136,8 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
     first = top_k(near.join(tr, "band").withColumn("d2", dist2()))
     bound = (first.groupBy("q").agg(F.max("d2").alias("_r2"), F.count(F.lit(1)).alias("_found")))
     q2 = q.join(bound, "q", "left").withColumn(
-        "_reach", F.when(F.col("_found") >= k, F.sqrt("_r2")).otherwise(F.lit(float("inf"))))
+        "_reach", F.when(F.col("_x").isNotNull() & (F.col("_found") >= k), F.sqrt("_r2"))
+        .otherwise(F.lit(float("inf"))))
     lo = F.when(F.col("_reach") == float("inf"), F.lit(0)).otherwise(_band_of(F.col("_x") - F.col("_reach"), edges))
     hi = F.when(F.col("_reach") == float("inf"), F.lit(bands)).otherwise(
         _band_of(F.col("_x") + F.col("_reach"), edges))

@@ -31,10 +31,16 @@ def _split_complete(spark: SparkSession, root: str) -> DataFrame:
     return cl.split_train_test(rows, 0.2, seed=0)
 
 
+def _complete(df: DataFrame) -> DataFrame:
+    for c in cl.RFM_FEATURES:
+        df = df.filter(F.col(c).isNotNull())
+    return df
+
+
 def fit_rank_tree(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Fit the tree on the training part, save it, and predict the test part."""
-    split = _split_complete(spark, root).cache()
-    model = cl.fit_rank_tree(split.filter(~F.col("is_test")))
+    """Fit the tree on the complete training rows, save it, and predict every test row."""
+    split = split_train_test(spark, root).cache()
+    model = cl.fit_rank_tree(_complete(split.filter(~F.col("is_test"))))
     cl.save_model(model, model_path or fresh_path(spark, "rank-tree"))
     preds = cl.predict_rank(model, split.filter("is_test"))
     return preds.select("customer_id", "record_date", "rfm_rank", "prediction")
@@ -45,20 +51,22 @@ WITH s AS (
   SELECT *, (('0x' || substr({SPLIT_KEY_SQL}, 1, 8))::BIGINT % 10000) < 2000 AS is_test
   FROM (SELECT DISTINCT customer_id, record_date, recency, frequency, monetary, r_rank_norm, f_rank_norm,
                         m_rank_norm, rfm_score, rfm_rank
-        FROM rfm_snapshots
-        WHERE rfm_rank IS NOT NULL AND recency IS NOT NULL AND frequency IS NOT NULL AND monetary IS NOT NULL
-          AND r_rank_norm IS NOT NULL AND f_rank_norm IS NOT NULL AND m_rank_norm IS NOT NULL
-          AND rfm_score IS NOT NULL)),
-te AS (SELECT * FROM s WHERE is_test), tr AS (SELECT * FROM s WHERE NOT is_test),
+        FROM rfm_snapshots WHERE rfm_rank IS NOT NULL)),
+te AS (SELECT * FROM s WHERE is_test),
+tr AS (SELECT * FROM s WHERE NOT is_test AND recency IS NOT NULL AND frequency IS NOT NULL
+         AND monetary IS NOT NULL AND r_rank_norm IS NOT NULL AND f_rank_norm IS NOT NULL
+         AND m_rank_norm IS NOT NULL AND rfm_score IS NOT NULL),
 d AS (
   SELECT te.customer_id, te.record_date, te.recency, te.frequency, te.monetary, te.r_rank_norm, te.f_rank_norm,
          te.m_rank_norm, te.rfm_score, te.rfm_rank, tr.rfm_rank AS nb_rank,
          row_number() OVER (PARTITION BY te.customer_id, te.record_date, te.recency, te.frequency, te.monetary,
                                          te.r_rank_norm, te.f_rank_norm, te.m_rank_norm, te.rfm_score, te.rfm_rank
-           ORDER BY (CAST(te.recency AS DOUBLE) - tr.recency) ^ 2 + (CAST(te.frequency AS DOUBLE) - tr.frequency) ^ 2
-                    + (te.monetary - tr.monetary) ^ 2 + (te.r_rank_norm - tr.r_rank_norm) ^ 2
-                    + (te.f_rank_norm - tr.f_rank_norm) ^ 2 + (te.m_rank_norm - tr.m_rank_norm) ^ 2
-                    + (te.rfm_score - tr.rfm_score) ^ 2,
+           ORDER BY coalesce((CAST(te.recency AS DOUBLE) - tr.recency) ^ 2, 0)
+                    + coalesce((CAST(te.frequency AS DOUBLE) - tr.frequency) ^ 2, 0)
+                    + coalesce((te.monetary - tr.monetary) ^ 2, 0) + coalesce((te.r_rank_norm - tr.r_rank_norm) ^ 2, 0)
+                    + coalesce((te.f_rank_norm - tr.f_rank_norm) ^ 2, 0)
+                    + coalesce((te.m_rank_norm - tr.m_rank_norm) ^ 2, 0)
+                    + coalesce((te.rfm_score - tr.rfm_score) ^ 2, 0),
                     tr.customer_id, tr.record_date, tr.recency, tr.frequency, tr.monetary, tr.r_rank_norm,
                     tr.f_rank_norm, tr.m_rank_norm, tr.rfm_score, tr.rfm_rank) AS r
   FROM te, tr),
@@ -75,8 +83,8 @@ SELECT customer_id, record_date, rfm_rank, CAST(nb_rank AS INTEGER) AS predictio
 
 def knn_rank_classify(spark: SparkSession, root: str) -> DataFrame:
     """Majority rank of the three nearest training snapshots for every test snapshot."""
-    split = _split_complete(spark, root)
-    return cl.knn_classify(split.filter(~F.col("is_test")), split.filter("is_test"), k=3)
+    split = split_train_test(spark, root)
+    return cl.knn_classify(_complete(split.filter(~F.col("is_test"))), split.filter("is_test"), k=3)
 
 
 def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
