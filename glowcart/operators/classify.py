@@ -82,19 +82,21 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _band_edges(train: DataFrame, feature: str, bands: int) -> DataFrame:
-    """One row holding ``_edges``: equal-count quantiles of ``feature`` over the training rows."""
+def _band_edges(train: DataFrame, feature: str, bands: int) -> Column:
+    """Scalar subquery: distinct equal-count quantiles of ``feature`` over the training rows, ascending."""
     probs = [i / bands for i in range(1, bands)]
-    return train.select(F.percentile_approx(F.col(feature).cast("double"), probs, 10000).alias("_edges"))
-
-
-def _with_edges(df: DataFrame, edges: DataFrame) -> DataFrame:
-    # ``edges`` is a global aggregate: exactly one row, so this only attaches a constant array.
-    return df.crossJoin(F.broadcast(edges))
+    return train.select(F.array_distinct(F.percentile_approx(F.col(feature).cast("double"), probs, 10000))).scalar()
 
 
 def _band_of(value: Column, edges: Column) -> Column:
-    return F.size(F.filter(edges, lambda e: e <= value)).cast("int")
+    """Number of edges <= value (0 .. len(edges)); NULL for a NULL value.
+
+    Written with plain array functions (no lambda), so the edges can be a scalar
+    subquery that Spark evaluates once.
+    """
+    merged = F.sort_array(F.array_union(edges, F.array(value)))
+    below = F.array_position(merged, value) - 1
+    return F.when(value.isNotNull(), (below + F.array_contains(edges, value).cast("long")).cast("int"))
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: str = "monetary",
@@ -110,12 +112,10 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
     """
     if bands is None:
         bands = int(min(max(train.count() // rows_per_band, 16), 8192))
-    edge_row = _band_edges(train, band_feature, bands)
-    edges = F.col("_edges")
-    tr = (_with_edges(train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS]), edge_row)
-          .withColumn("band", _band_of(F.col(f"t_{band_feature}").cast("double"), edges)).drop("_edges"))
-    q = _with_edges(test.select(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]).alias("q"),
-                                *[F.col(c) for c in RFM_FEATURES]), edge_row)
+    edges = _band_edges(train, band_feature, bands)
+    tr = (train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS])
+          .withColumn("band", _band_of(F.col(f"t_{band_feature}").cast("double"), edges)))
+    q = test.select(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]).alias("q"), *[F.col(c) for c in RFM_FEATURES])
     q = q.withColumn("_x", F.col(band_feature).cast("double")).withColumn("_band", _band_of(F.col("_x"), edges))
 
     def dist2() -> Column:
@@ -132,7 +132,8 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
         return pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
 
     # Pass 1: own band and its neighbours give an upper bound on the k-th distance.
-    near = q.select("*", F.explode(F.sequence(F.col("_band") - 1, F.col("_band") + 1)).alias("band"))
+    near = (q.filter(F.col("_band").isNotNull())
+            .select("*", F.explode(F.sequence(F.col("_band") - 1, F.col("_band") + 1)).alias("band")))
     first = top_k(near.join(tr, "band").withColumn("d2", dist2()))
     bound = (first.groupBy("q").agg(F.max("d2").alias("_r2"), F.count(F.lit(1)).alias("_found")))
     q2 = q.join(bound, "q", "left").withColumn(
