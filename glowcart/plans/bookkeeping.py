@@ -117,6 +117,7 @@ FROM d
 
 
 def daily_play_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and day: spins used, chances left of three, and whether play is over."""
     return ch.daily_play_ledger(tables(spark, root).spins)
 
 

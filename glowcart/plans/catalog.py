@@ -18,6 +18,7 @@ WHERE department IS NOT NULL AND product_stock > 10
 
 
 def catalog_by_department(spark: SparkSession, root: str, min_stock: int = 10, compat: bool = False) -> DataFrame:
+    """Products on sale in the face, eyes and lips departments (stock above 10)."""
     return catalog.catalog_by_department(tables(spark, root).products, min_stock, compat=compat)
 
 
@@ -43,6 +44,7 @@ GROUP BY s.seller_id
 
 
 def seller_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's product count, units in stock and low-stock count."""
     t = tables(spark, root)
     return catalog.seller_inventory(t.sellers, t.products)
 
@@ -55,6 +57,7 @@ FROM order_details d JOIN products p ON p.product_id = d.product_id
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of existing products with today's unit price beside the stored total."""
     t = tables(spark, root)
     return catalog.order_lines(t.order_details, t.products)
 
@@ -70,6 +73,7 @@ JOIN products p ON p.product_id = d.product_id
 
 
 def rateable_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with order number, status and address, flagged when rateable."""
     t = tables(spark, root)
     return catalog.rateable_lines(t.shop_orders, t.order_details, t.products)
 
@@ -84,6 +88,7 @@ JOIN products p ON p.product_id = r.product_id
 
 
 def order_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating with its order number and product name and brand."""
     t = tables(spark, root)
     return catalog.order_reviews(t.ratings, t.shop_orders, t.products)
 
@@ -98,6 +103,7 @@ LEFT JOIN ratings r ON r.orders_id = d.orders_id AND r.product_id = d.product_id
 
 
 def order_lines_with_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each order line with its ratings, if any."""
     t = tables(spark, root)
     return catalog.order_lines_with_ratings(t.order_details, t.products, t.ratings)
 
@@ -117,6 +123,7 @@ FROM products p LEFT JOIN r ON r.product_id = p.product_id
 
 
 def product_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with all its reviews as an ordered list."""
     t = tables(spark, root)
     return catalog.product_reviews(t.products, t.ratings)
 
@@ -129,6 +136,7 @@ FROM carts c JOIN products p ON p.product_id = c.product_id
 
 
 def cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cart rows with product attributes for display."""
     t = tables(spark, root)
     return catalog.cart_lines(t.carts, t.products)
 
@@ -142,6 +150,7 @@ LEFT JOIN (SELECT customer_id, count(*) AS n FROM ratings GROUP BY customer_id)
 
 
 def split_by_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with and without ratings, for the two recommendation branches."""
     t = tables(spark, root)
     return catalog.split_by_rating_history(t.shoppers, t.ratings)
 
@@ -166,4 +175,5 @@ FROM (
 
 
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each product checked against the product form's rules, with the first failing reason."""
     return catalog.validate_products(tables(spark, root).products)

@@ -42,6 +42,7 @@ LEFT JOIN ms ON ms.seller_id = s.seller_id
 
 
 def seller_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per seller."""
     t = tables(spark, root)
     return dashboards.seller_dashboard(t.sellers, t.shop_orders, t.order_details, t.products)
 
@@ -67,6 +68,7 @@ LEFT JOIN rh ON rh.customer_id = s.customer_id
 
 
 def customer_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per customer."""
     t = tables(spark, root)
     return dashboards.customer_dashboard(t.shoppers, t.shop_orders, t.order_details, t.products,
                                          t.rfm_snapshots)
@@ -82,6 +84,7 @@ FROM shop_orders
 
 
 def voucher_payment(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Each order's payment recomputed from amount and voucher, flagged when it differs."""
     return dashboards.voucher_check(tables(spark, root).shop_orders, compat=compat)
 
 

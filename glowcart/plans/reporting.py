@@ -29,21 +29,25 @@ SELLER_UNITS_BY_BRAND_SQL = _units_sql("seller_id", "product_brand")
 
 
 def customer_units_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Units each customer bought per product brand."""
     t = tables(spark, root)
     return sales.customer_units_by_brand(t.shop_orders, t.order_details, t.products)
 
 
 def customer_units_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units each customer bought per product category."""
     t = tables(spark, root)
     return sales.customer_units_by_category(t.shop_orders, t.order_details, t.products)
 
 
 def seller_units_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per seller and category, the seller being the order's."""
     t = tables(spark, root)
     return sales.seller_units_by_category(t.shop_orders, t.order_details, t.products)
 
 
 def seller_units_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per seller and brand, the seller being the order's."""
     t = tables(spark, root)
     return sales.seller_units_by_brand(t.shop_orders, t.order_details, t.products)
 
@@ -60,6 +64,7 @@ GROUP BY customer_id, orders_year, orders_month
 
 
 def customer_monthly_spend(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Each customer's gross order amount per calendar month, numbered in time order."""
     return sales.customer_monthly_spend(tables(spark, root).shop_orders, compat=compat)
 
 
@@ -75,6 +80,7 @@ GROUP BY seller_id, orders_year, orders_month
 
 
 def seller_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's gross sales per calendar month, numbered in time order."""
     return sales.seller_monthly_sales(tables(spark, root).shop_orders)
 
 
@@ -86,6 +92,7 @@ GROUP BY seller_id, orders_year, orders_month
 
 
 def seller_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's number of orders per calendar month."""
     return sales.seller_monthly_orders(tables(spark, root).shop_orders)
 
 
@@ -98,6 +105,7 @@ GROUP BY seller_id, orders_date
 
 
 def seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's gross sales per day with orders: the forecasting series."""
     return sales.seller_daily_sales(tables(spark, root).shop_orders)
 
 
@@ -132,10 +140,12 @@ ORDER_GROWTH_SQL = _growth_sql("count(orders_no)", "latest_order_count", "previo
 
 
 def sales_growth(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Latest month's sales per seller and the change from the previous month with orders."""
     return sales.sales_growth(tables(spark, root).shop_orders, compat=compat)
 
 
 def order_growth(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Latest month's order count per seller and the change from the previous month with orders."""
     return sales.order_growth(tables(spark, root).shop_orders, compat=compat)
 
 
@@ -148,6 +158,7 @@ FROM shop_orders GROUP BY seller_id
 
 
 def seller_status_counts(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Pending and completed order counts per seller."""
     return sales.seller_status_counts(tables(spark, root).shop_orders, compat=compat)
 
 
@@ -160,6 +171,7 @@ FROM shop_orders WHERE orders_status = 'Completed'
 
 
 def completed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's Completed orders, newest first."""
     return sales.completed_orders(tables(spark, root).shop_orders)
 
 
@@ -172,6 +184,7 @@ FROM shop_orders WHERE orders_status IN ('In Progress', 'Shipped')
 
 
 def pending_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's own In Progress or Shipped orders, newest first."""
     return sales.pending_orders(tables(spark, root).shop_orders)
 
 
@@ -187,6 +200,7 @@ FROM shop_orders
 
 
 def purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's orders newest first, bucketed pending or completed."""
     return sales.purchase_history(tables(spark, root).shop_orders)
 
 
@@ -200,6 +214,7 @@ QUALIFY position <= 3
 
 
 def best_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The three products with the most units ordered."""
     return sales.best_sellers(tables(spark, root).order_details, n=3)
 
 
@@ -211,6 +226,7 @@ FROM carts GROUP BY customer_id
 
 
 def cart_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's cart total, line count and units."""
     return sales.cart_totals(tables(spark, root).carts)
 
 
@@ -229,8 +245,10 @@ def available_vouchers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buyers per seller and month (HyperLogLog++)."""
     return sales.approx_distinct_buyers(tables(spark, root).shop_orders)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of order amount per seller."""
     return sales.approx_order_amount_quantiles(tables(spark, root).shop_orders)

@@ -15,6 +15,7 @@ FROM rfm_snapshots GROUP BY customer_id, record_date
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the RFM rank at each snapshot date, oldest first."""
     return rfm.rank_history(tables(spark, root).rfm_snapshots)
 
 
@@ -33,6 +34,7 @@ FROM x WHERE rn = 1
 
 
 def rank_change(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+    """Per customer, the newest RFM rank, the one before, their difference and a label."""
     return rfm.rank_change(tables(spark, root).rfm_snapshots, compat=compat)
 
 
@@ -51,4 +53,5 @@ WHERE rn = 1
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest behavioural snapshot per customer."""
     return rfm.latest_snapshot(tables(spark, root).rfm_snapshots)
