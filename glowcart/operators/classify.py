@@ -83,20 +83,23 @@ def load_model(path: str) -> PipelineModel:
 
 
 def _band_edges(train: DataFrame, feature: str, bands: int) -> Column:
-    """Scalar subquery: distinct equal-count quantiles of ``feature`` over the training rows, ascending."""
+    """Scalar subquery: the equal-count quantiles of ``feature`` over the training rows.
+
+    The quantile sketch is merged across tasks into one array of ``bands - 1``
+    numbers, whatever the data size; Spark evaluates the subquery once.
+    """
     probs = [i / bands for i in range(1, bands)]
-    return train.select(F.array_distinct(F.percentile_approx(F.col(feature).cast("double"), probs, 10000))).scalar()
+    return train.select(F.percentile_approx(F.col(feature).cast("double"), probs, 10000)).scalar()
 
 
-def _band_of(value: Column, edges: Column) -> Column:
-    """Number of edges <= value (0 .. len(edges)); NULL for a NULL value.
+def _with_edges(df: DataFrame, edges: Column) -> DataFrame:
+    # A column holding the subquery's value; the band lambdas then read the column.
+    return df.withColumn("_edges", edges)
 
-    Written with plain array functions (no lambda), so the edges can be a scalar
-    subquery that Spark evaluates once.
-    """
-    merged = F.sort_array(F.array_union(edges, F.array(value)))
-    below = F.array_position(merged, value) - 1
-    return F.when(value.isNotNull(), (below + F.array_contains(edges, value).cast("long")).cast("int"))
+
+def _band_of(value: Column, edges: Column) -> Column:
+    """Number of edges <= value; NULL for a NULL value."""
+    return F.when(value.isNotNull(), F.size(F.filter(edges, lambda e: e <= value)).cast("int"))
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: str = "monetary",
@@ -112,10 +115,12 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
     """
     if bands is None:
         bands = int(min(max(train.count() // rows_per_band, 16), 8192))
-    edges = _band_edges(train, band_feature, bands)
-    tr = (train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS])
-          .withColumn("band", _band_of(F.col(f"t_{band_feature}").cast("double"), edges)))
-    q = test.select(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]).alias("q"), *[F.col(c) for c in RFM_FEATURES])
+    edge_row = _band_edges(train, band_feature, bands)
+    edges = F.col("_edges")
+    tr = (_with_edges(train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS]), edge_row)
+          .withColumn("band", _band_of(F.col(f"t_{band_feature}").cast("double"), edges)).drop("_edges"))
+    q = _with_edges(test.select(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]).alias("q"),
+                                *[F.col(c) for c in RFM_FEATURES]), edge_row)
     q = q.withColumn("_x", F.col(band_feature).cast("double")).withColumn("_band", _band_of(F.col("_x"), edges))
 
     def dist2() -> Column:
@@ -139,9 +144,9 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
     q2 = q.join(bound, "q", "left").withColumn(
         "_reach", F.when(F.col("_x").isNotNull() & (F.col("_found") >= k), F.sqrt("_r2"))
         .otherwise(F.lit(float("inf"))))
-    lo = F.when(F.col("_reach") == float("inf"), F.lit(0)).otherwise(_band_of(F.col("_x") - F.col("_reach"), edges))
-    hi = F.when(F.col("_reach") == float("inf"), F.lit(bands)).otherwise(
-        _band_of(F.col("_x") + F.col("_reach"), edges))
+    unbounded = F.col("_x").isNull() | (F.col("_reach") == float("inf"))
+    lo = F.when(unbounded, F.lit(0)).otherwise(_band_of(F.col("_x") - F.col("_reach"), edges))
+    hi = F.when(unbounded, F.lit(bands)).otherwise(_band_of(F.col("_x") + F.col("_reach"), edges))
     # Pass 2: every band that can hold a point within the bound.
     wide = q2.select("q", *RFM_FEATURES, F.explode(F.sequence(lo, hi)).alias("band"))
     nearest = top_k(wide.join(tr, "band").withColumn("d2", dist2()))
