@@ -117,6 +117,12 @@ def invoice_number(orders_id: Column) -> Column:
     return F.concat(F.lit("INV_"), (orders_id + F.lit(100000)).cast("string"))
 
 
+def order_date_parts(date: Column) -> list[Column]:
+    """Day, month and year of an order date, named as the order table stores them."""
+    return [F.dayofmonth(date).alias("orders_day"), F.month(date).alias("orders_month"),
+            F.year(date).alias("orders_year")]
+
+
 def month_label(year: Column, month: Column) -> Column:
     """'M/YYYY' with the month unpadded, e.g. '3/2022'."""
     return F.concat_ws("/", month.cast("string"), year.cast("string"))

@@ -71,6 +71,11 @@ def search_products(products: DataFrame, field: str, text: str) -> DataFrame:
                       "product_stock")
 
 
+def seller_products(products: DataFrame, seller_id: int | None = None) -> DataFrame:
+    """A seller's products whatever the stock (all sellers' when ``seller_id`` is None)."""
+    return products if seller_id is None else products.filter(F.col("seller_id") == seller_id)
+
+
 def seller_inventory(sellers: DataFrame, products: DataFrame, low_stock: int = 10) -> DataFrame:
     """Per seller: product count, units in stock and products at or below ``low_stock``."""
     per_seller = (products.groupBy("seller_id")
@@ -187,6 +192,13 @@ def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
         "product_brand", "product_shade", "product_image")
 
 
+def wishlist_items(wishlist: DataFrame, products: DataFrame) -> DataFrame:
+    """Wishlist entries of existing products with brand, name, price and image."""
+    prods = products.select("product_id", "product_brand", "product_name", "product_price", "product_image")
+    return wishlist.select("customer_id", "product_id").join(prods, "product_id", "inner").select(
+        "customer_id", "product_id", "product_brand", "product_name", "product_price", "product_image")
+
+
 def resolve_shade_picks(picks: DataFrame, products: DataFrame) -> DataFrame:
     """Resolve (customer_id, product_shortname) picks to the lowest product id of that short name.
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowcart.functions.expressions import (DEFAULT_PROFILE_PICTURE, invoice_number, prize_for_zone,
-                                            shipping_label, voucher_payment, wheel_zone)
+from glowcart.functions.expressions import (DEFAULT_PROFILE_PICTURE, invoice_number, order_date_parts,
+                                            prize_for_zone, shipping_label, voucher_payment, wheel_zone)
 from glowcart.operators.catalog import product_reject_reason, validate_registrations
 from glowcart.operators.ordinals import position_within
 from glowcart.operators.sales import SUM_MONEY
@@ -236,8 +236,7 @@ def place_orders(orders: DataFrame, carts: DataFrame, customers: DataFrame, priz
     headers = heads.select(
         "orders_id", "customer_id", F.coalesce(F.col("seller_id"), F.lit(1)).cast("long").alias("seller_id"),
         invoice_number(F.col("orders_id")).alias("orders_no"), F.col("order_date").alias("orders_date"),
-        F.dayofmonth("order_date").alias("orders_day"), F.month("order_date").alias("orders_month"),
-        F.year("order_date").alias("orders_year"), F.col("_amount").alias("orders_amount"),
+        *order_date_parts(F.col("order_date")), F.col("_amount").alias("orders_amount"),
         F.col("voucher").alias("voucher_applied"),
         voucher_payment(F.col("_amount"), F.col("voucher")).cast(SUM_MONEY).alias("orders_payment"),
         F.lit("In Progress").alias("orders_status"), F.col("_ship").alias("orders_shipping_details"),

@@ -60,3 +60,29 @@ def test_versioned_store_publishes_together(spark, scratch):
     store.publish({"t": spark.createDataFrame([(2,), (3,)], "x long")})
     assert sorted(r.x for r in store.read("t").collect()) == [2, 3]
     assert [r.x for r in store.read("u").collect()] == [1]
+
+
+def test_small_helpers(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from glowcart.functions.expressions import order_date_parts
+    from glowcart.operators.catalog import seller_products, wishlist_items
+    from glowcart.operators.forecast import forecast_calendar
+
+    d = spark.createDataFrame([(dt.date(2024, 3, 9),)], "d date")
+    assert tuple(d.select(*order_date_parts(F.col("d"))).first()) == (9, 3, 2024)
+    products = spark.createDataFrame([(1, 7, "B", "N", Decimal("2.00"), "i.png"), (2, 8, "C", "M", Decimal("3.00"), None)],
+                                     "product_id long, seller_id long, product_brand string, product_name string, "
+                                     "product_price decimal(18,2), product_image string")
+    assert [r.product_id for r in seller_products(products, 8).collect()] == [2]
+    wl = spark.createDataFrame([(5, 1), (5, 9)], "customer_id long, product_id long")
+    assert [(r.customer_id, r.product_id, r.product_name) for r in wishlist_items(wl, products).collect()] == [(5, 1, "N")]
+    reqs = spark.createDataFrame([(1, "2024-02-28", "2024-03-01"), (2, "2024-03-02", "2024-03-01"), (3, "x", "y")],
+                                 "series_id long, start_day string, end_day string")
+    days, rejected = forecast_calendar(reqs)
+    assert [(r.offset, r.label) for r in days.orderBy("offset").collect()] == [
+        (0, "2024-02-28"), (1, "2024-02-29"), (2, "2024-03-01")]
+    assert sorted(r.reject_reason for r in rejected.collect()) == ["bad date", "ends before it starts"]
