@@ -151,16 +151,16 @@ def redeem_vouchers(prizes: DataFrame, uses: DataFrame) -> DataFrame:
     """Each use removes the lowest-numbered prize with that customer, day and label.
 
     ``uses`` has customer_id, gameplay_date, prize_description and ``uses`` (a count).
-    A (customer, day, label) group holds a few prizes at most, so numbering inside
-    it is a small window.
+    Prizes of groups without uses pass through untouched; only the groups that are
+    used are numbered by prize_id, with skew-safe positions, so even a customer
+    holding a very large share of the prizes is numbered by many tasks.
     """
     keys = ["customer_id", "gameplay_date", "prize_description"]
     counts = uses.groupBy(*keys).agg(F.sum("uses").alias("_uses"))
-    w = F.row_number().over(Window.partitionBy(*keys).orderBy("prize_id"))
-    return (prizes.join(counts, keys, "left")
-            .withColumn("_n", w)
-            .filter(F.col("_n") > F.coalesce(F.col("_uses"), F.lit(0)))
-            .select(*prizes.columns))
+    untouched = prizes.join(counts.select(*keys), keys, "left_anti")
+    touched = position_within(prizes.join(counts, keys, "inner"), keys, [F.col("prize_id").asc()], name="_n")
+    kept = touched.filter(F.col("_n") > F.col("_uses")).select(*prizes.columns)
+    return untouched.select(*prizes.columns).unionByName(kept)
 
 
 @dataclass
