@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+import os
+
 from glowcart.operators import classify as cl
 from glowcart.plans.common import tables
-from glowcart.session import fresh_path
+from glowcart.session import checkpoint_root, fresh_path, local_path
 from glowcart.sources.store import VersionedStore
+from glowcart.sources.tables import table_path
 
 SPLIT_KEY_SQL = ("md5(concat_ws('|', '0', CAST(customer_id AS VARCHAR), CAST(record_date AS VARCHAR), "
                  "CAST(recency AS VARCHAR), CAST(frequency AS VARCHAR), CAST(rfm_rank AS VARCHAR)))")
@@ -21,6 +25,35 @@ FROM (SELECT DISTINCT customer_id, record_date, recency, frequency, monetary, r_
 """
 
 
+def stored_model_path(spark: SparkSession, root: str) -> str | None:
+    """Where the tree trained on ``root``'s snapshot table is kept, or None when it cannot be keyed.
+
+    The key is the table's path with its size and modification time, so a changed
+    table gets a new model.  Tables outside the local file system are not keyed, and
+    their jobs train afresh.
+    """
+    path = local_path(table_path(root, "rfm_snapshots"))
+    if "://" in path or not os.path.exists(path):
+        return None
+    stamps = []
+    for base, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [path])]:
+        for name in sorted(files):
+            st = os.stat(os.path.join(base, name))
+            stamps.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+    key = hashlib.sha1("|".join([os.path.abspath(path), *stamps]).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/rank-tree/{key}"
+
+
+def _saved(model_path: str | None) -> bool:
+    if not model_path:
+        return False
+    try:
+        cl.load_model(model_path)
+        return True
+    except Exception:  # nothing saved there yet
+        return False
+
+
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable 80/20 split (seed 0) of the distinct labelled snapshot rows."""
     return cl.split_train_test(cl.labelled_rows(tables(spark, root).rfm_snapshots), 0.2, seed=0)
@@ -90,11 +123,13 @@ def knn_rank_classify(spark: SparkSession, root: str) -> DataFrame:
 def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Split, fit, save, reload and verify the tree, then report its quality on the test part.
 
-    Raises if the reloaded model predicts any test row differently.
+    The model is saved to ``model_path``, by default to the stored-model location
+    of this snapshot table, where scoring jobs find it.  Raises if the reloaded
+    model predicts any test row differently.
     """
     split = _split_complete(spark, root).cache()
     model = cl.fit_rank_tree(split.filter(~F.col("is_test")))
-    path = cl.save_model(model, model_path or fresh_path(spark, "rank-tree"))
+    path = cl.save_model(model, model_path or stored_model_path(spark, root) or fresh_path(spark, "rank-tree"))
     test = split.filter("is_test")
     before = cl.predict_rank(model, test).select(*cl.SNAPSHOT_COLUMNS, "prediction")
     after = cl.predict_rank(cl.load_model(path), test).select(*cl.SNAPSHOT_COLUMNS, "prediction")
@@ -104,10 +139,15 @@ def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None
 
 
 def scored_snapshots(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """The snapshot table with each customer's newest snapshot scored by the stored tree."""
+    """The snapshot table with each customer's newest snapshot scored by the stored tree.
+
+    Without ``model_path`` the tree stored for this table by ``train_rank_classifier``
+    is used, and trained and stored first if there is none.
+    """
     if model_path is None:
-        model_path = fresh_path(spark, "rank-tree")
-        train_rank_classifier(spark, root, model_path)
+        model_path = stored_model_path(spark, root) or fresh_path(spark, "rank-tree")
+        if not _saved(model_path):
+            train_rank_classifier(spark, root, model_path)
     return cl.score_snapshots(tables(spark, root).rfm_snapshots, cl.load_model(model_path))
 
 
@@ -115,8 +155,8 @@ def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None =
                         store_root: str | None = None) -> DataFrame:
     """Score each customer's newest snapshot with the stored tree and publish the table.
 
-    With no ``model_path`` the tree is trained and stored first, as
-    ``train_rank_classifier`` does.
+    With no ``model_path`` the tree stored by ``train_rank_classifier`` is used
+    (trained first when there is none).
     """
     snapshots = tables(spark, root).rfm_snapshots
     scored = scored_snapshots(spark, root, model_path)

@@ -97,3 +97,13 @@ def test_customer_profile_report(spark, small_dir, scratch):
     # Every customer with snapshots has a current rank after scoring, unless the newest row lacks features.
     ranked = report.filter(F.col("rank_history").isNotNull() & F.col("current_rank").isNull()).count()
     assert ranked <= report.filter(F.col("rank_history").isNotNull()).count() * 0.05
+
+
+def test_scoring_reuses_the_stored_tree(spark, tiny_dir, scratch):
+    path = C.stored_model_path(spark, tiny_dir)
+    assert path is not None and path == C.stored_model_path(spark, tiny_dir)
+    C.train_rank_classifier(spark, tiny_dir)
+    assert C._saved(path)
+    reused = C.scored_snapshots(spark, tiny_dir)
+    explicit = C.scored_snapshots(spark, tiny_dir, model_path=path)
+    assert reused.exceptAll(explicit).count() == 0 and explicit.exceptAll(reused).count() == 0
