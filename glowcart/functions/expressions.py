@@ -123,6 +123,11 @@ def order_date_parts(date: Column) -> list[Column]:
             F.year(date).alias("orders_year")]
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def month_label(year: Column, month: Column) -> Column:
     """'M/YYYY' with the month unpadded, e.g. '3/2022'."""
     return F.concat_ws("/", month.cast("string"), year.cast("string"))

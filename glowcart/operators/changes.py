@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glowcart.functions.expressions import (DEFAULT_PROFILE_PICTURE, invoice_number, order_date_parts,
-                                            prize_for_zone, shipping_label, voucher_payment, wheel_zone)
+                                            prize_for_zone, shipping_label, utc_date, voucher_payment,
+                                            wheel_zone)
 from glowcart.operators.catalog import product_reject_reason, validate_registrations
 from glowcart.operators.ordinals import position_within
 from glowcart.operators.sales import SUM_MONEY
@@ -332,7 +333,7 @@ def prize_for_angle(spins: DataFrame) -> DataFrame:
 
 def daily_play_ledger(spins: DataFrame, allowance: int = 3) -> DataFrame:
     """Spins used per user and UTC day, chances left of ``allowance`` and whether play is over."""
-    per_day = (distinct_spins(spins).groupBy("user_id", F.to_date("spin_ts").alias("gameplay_date"))
+    per_day = (distinct_spins(spins).groupBy("user_id", utc_date(F.col("spin_ts")).alias("gameplay_date"))
                .agg(F.count(F.lit(1)).alias("spins")))
     return ledger_from_counts(per_day, allowance)
 
@@ -346,7 +347,7 @@ def ledger_from_counts(per_day: DataFrame, allowance: int = 3) -> DataFrame:
 
 def issue_prizes(spins: DataFrame, customers: DataFrame, allowance: int = 3) -> DataFrame:
     """Each user's first ``allowance`` spins of a day that land on a voucher become prize rows."""
-    day = F.to_date("spin_ts")
+    day = utc_date(F.col("spin_ts"))
     w = Window.partitionBy("user_id", "gameplay_date").orderBy("spin_ts", "spin_id")
     allowed = (distinct_spins(spins).withColumn("gameplay_date", day)
                .withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= allowance))

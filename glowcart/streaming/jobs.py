@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glowcart.functions.expressions import utc_date
 from glowcart.operators import changes as ch
 from glowcart.operators.sales import SUM_MONEY
 from glowcart.plans.bookkeeping import DAILY_PLAY_LEDGER_SQL
@@ -84,7 +85,7 @@ def start_spin_ledger(spark: SparkSession, source: str, sink: str, checkpoint: s
              .dropDuplicates(["spin_id", "spin_ts"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("user_id", F.to_date("spin_ts").alias("gameplay_date"))
+        counts = (batch.groupBy("user_id", utc_date(F.col("spin_ts")).alias("gameplay_date"))
                   .agg(F.count(F.lit(1)).alias("spins")))
         _write_batch(counts, f"{sink}/counts", batch_id)
 

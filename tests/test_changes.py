@@ -123,3 +123,17 @@ def test_status_changes_last_seq_wins(spark):
     got = {r.orders_id: r.orders_status for r in ch.update_order_status(orders, changes).collect()}
     assert got == {1: "Completed", 2: "Completed", 3: "In Progress"}
     assert ch.update_order_status(orders, changes).filter(F.col("orders_status").isNull()).count() == 0
+
+
+def test_spin_day_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    spins = spark.createDataFrame([(1, 7, dt.datetime(2024, 12, 31, 23, 30, tzinfo=dt.timezone.utc), 10.0)],
+                                  "spin_id long, user_id long, spin_ts timestamp, degrees double")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        day = ch.daily_play_ledger(spins).first().gameplay_date
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert day == dt.date(2024, 12, 31)
