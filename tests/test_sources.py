@@ -86,3 +86,20 @@ def test_small_helpers(spark):
     assert [(r.offset, r.label) for r in days.orderBy("offset").collect()] == [
         (0, "2024-02-28"), (1, "2024-02-29"), (2, "2024-03-01")]
     assert sorted(r.reject_reason for r in rejected.collect()) == ["bad date", "ends before it starts"]
+
+
+def test_lookup_and_history_plus_forecast(spark):
+    import datetime as dt
+
+    from glowcart.operators.catalog import lookup_by_keys
+    from glowcart.operators.forecast import history_plus_forecast
+
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    keys = spark.createDataFrame([(3,), (1,), (1,)], "k long")
+    assert sorted(r.v for r in lookup_by_keys(table, keys, ["k"], ["v"]).collect()) == ["a", "c"]
+    series = spark.createDataFrame([(1, dt.date(2024, 1, 1), 5.0)], "series_id long, ds date, y double")
+    fc = spark.createDataFrame([(1, dt.date(2024, 1, 1), 4.123), (1, dt.date(2024, 1, 2), 6.789)],
+                               "series_id long, ds date, forecast double")
+    rows = sorted((r.kind, r.ds.day, r.value) for r in history_plus_forecast(series, fc).collect())
+    # An overlapping day appears once as an actual and once as a forecast.
+    assert rows == [("actual", 1, 5.0), ("forecast", 1, 4.12), ("forecast", 2, 6.79)]
