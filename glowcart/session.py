@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +96,39 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Grouped pandas functions run in Python workers, which import ``glowcart`` by
+    name.  When the package is not installed on the executors (or on the path of a
+    local session started elsewhere), a zip of it is added with ``addPyFile``, the
+    same mechanism as ``spark-submit --py-files``.
+    """
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:  # sessions without a local SparkContext ship code through their own client
+        return
+    if app in _SHIPPED:
+        return
+    import glowcart
+
+    package_dir = os.path.dirname(os.path.abspath(glowcart.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="glowcart-pkg-"), "glowcart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so Python-side code can open a local path."""
     if uri.startswith("file://"):
