@@ -177,3 +177,26 @@ FROM (
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
     """Each product checked against the product form's rules, with the first failing reason."""
     return catalog.validate_products(tables(spark, root).products)
+
+
+PRODUCT_REVIEW_PAGES_SQL = """
+WITH r AS (
+  SELECT r.product_id, r.rating_time, r.rating_score, r.rating_review,
+         row_number() OVER (PARTITION BY r.product_id
+                            ORDER BY r.rating_time, r.rating_score, encode(r.rating_review)) AS n
+  FROM ratings r WHERE r.product_id IN (SELECT product_id FROM products)),
+pages AS (
+  SELECT product_id, CAST((n - 1) // 100 + 1 AS INTEGER) AS page,
+         list({'rating_time': rating_time, 'rating_score': rating_score, 'rating_review': rating_review} ORDER BY n)
+             AS reviews
+  FROM r GROUP BY product_id, (n - 1) // 100 + 1)
+SELECT product_id, page, reviews FROM pages
+UNION ALL
+SELECT p.product_id, 1, [] FROM products p WHERE p.product_id NOT IN (SELECT product_id FROM ratings)
+"""
+
+
+def product_review_pages(spark: SparkSession, root: str, page_size: int = 100) -> DataFrame:
+    """Every product's reviews in pages of at most 100, ordered as product_reviews orders them."""
+    t = tables(spark, root)
+    return catalog.product_review_pages(t.products, t.ratings, page_size)
