@@ -24,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from glowcart.functions.expressions import utc_date
 from glowcart.operators import changes as ch
 from glowcart.operators.sales import SUM_MONEY
-from glowcart.plans.bookkeeping import DAILY_PLAY_LEDGER_SQL
+from glowcart.plans.bookkeeping import DAILY_PLAY_LEDGER_SQL, MERGE_CART_SQL
 from glowcart.plans.ingest import INGEST_RFM_UPLOAD_SQL
 from glowcart.session import fresh_path
-from glowcart.sources.schemas import RFM_SNAPSHOTS, RFM_UPLOADS, SHOP_ORDERS, SPINS
+from glowcart.sources.schemas import CART_ADDS, RFM_SNAPSHOTS, RFM_UPLOADS, SHOP_ORDERS, SPINS
 from glowcart.sources.uploads import parse_upload_lines
 
 
@@ -125,6 +125,37 @@ def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/rejected").select("upload_name", "line_no", "reject_reason")
 
 
+# ---------------------------------------------------------------- cart requests
+
+def start_cart_adds(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                    available_now: bool = True, processing_time: str | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream add-to-cart request files into per-batch partials per (customer, product).
+
+    A partial holds the batch's added quantity and the price of its highest ``seq``;
+    combining partials by the highest ``seq`` makes the result independent of arrival
+    order, so late requests still land in ``seq`` order.
+    """
+    reader = spark.readStream.schema(CART_ADDS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    adds = reader.parquet(source)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        partial = (batch.groupBy("customer_id", "product_id")
+                   .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.max("seq").alias("seq"),
+                        F.max_by("price", "seq").alias("price")))
+        _write_batch(partial, f"{sink}/adds", batch_id)
+
+    return _start(adds, handle, checkpoint, available_now, processing_time)
+
+
+def read_merged_carts(spark: SparkSession, sink: str, carts: DataFrame) -> DataFrame:
+    """The carts with every streamed request merged in, as ``merge_cart`` computes it in batch."""
+    partials = spark.read.parquet(f"{sink}/adds").select("customer_id", "product_id", "quantity", "seq", "price")
+    return ch.merge_cart(carts, partials)
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def table_source(root: str, name: str) -> str:
@@ -158,6 +189,15 @@ def stream_daily_play_ledger(spark: SparkSession, root: str, work: str | None =
     return read_spin_ledger(spark, f"{base}/sink")
 
 
+def stream_merge_cart(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Consume the add-to-cart requests as a stream to their end and return the merged carts."""
+    from glowcart.sources.tables import scan_table
+
+    base = work or fresh_path(spark, "stream-carts")
+    _run_to_end(start_cart_adds(spark, table_source(root, "cart_adds"), f"{base}/sink", f"{base}/checkpoint"))
+    return read_merged_carts(spark, f"{base}/sink", scan_table(spark, root, "carts"))
+
+
 def stream_rfm_uploads(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Consume the upload lines as a stream to their end and return the appended snapshot rows."""
     base = work or fresh_path(spark, "stream-uploads")
@@ -176,3 +216,5 @@ FROM shop_orders GROUP BY seller_id, orders_date
 STREAM_DAILY_PLAY_LEDGER_SQL = DAILY_PLAY_LEDGER_SQL
 
 STREAM_RFM_UPLOADS_SQL = INGEST_RFM_UPLOAD_SQL
+
+STREAM_MERGE_CART_SQL = MERGE_CART_SQL

@@ -73,6 +73,28 @@ def test_ingest_matches_sql(spark, small_dir, scratch):
                 small_dir)
 
 
+def test_cart_stream_matches_sql(spark, small_dir, scratch):
+    out = jobs.stream_merge_cart(spark, small_dir, work=scratch)
+    assert_same(out, jobs.STREAM_MERGE_CART_SQL, small_dir)
+
+
+def test_cart_stream_out_of_order_files(spark, small_dir, scratch):
+    """Requests arriving in reverse file order still merge by seq."""
+    from glowcart.operators.changes import merge_cart
+
+    staged = _chunks(os.path.join(small_dir, "cart_adds.parquet"), os.path.join(scratch, "staged"), 5)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for i, p in enumerate(reversed(staged)):
+        _copy(p, source)
+        os.utime(os.path.join(source, os.path.basename(p)), (1_800_000_000 + i, 1_800_000_000 + i))
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    jobs.start_cart_adds(spark, source, sink, ckpt, max_files_per_trigger=2).awaitTermination()
+    carts = scan_table(spark, small_dir, "carts")
+    expected = merge_cart(carts, scan_table(spark, small_dir, "cart_adds"))
+    _same(jobs.read_merged_carts(spark, sink, carts), expected)
+
+
 @pytest.mark.parametrize("kind", ["sales", "spins", "uploads"])
 def test_restart_neither_loses_nor_repeats(spark, small_dir, scratch, kind):
     table = {"sales": "shop_orders", "spins": "spins", "uploads": "rfm_uploads"}[kind]
