@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import decontamination, mixing, sharding, token_counts, toxicity
+from glowcart.llm import decontamination, mixing, near_duplicates, sharding, token_counts, toxicity
 from glowcart.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counts = token_counts.count_tokens(_read(spark, root, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, and which document of it stays."""
+    return near_duplicates.near_duplicate_groups(_read(spark, root, "documents"))
