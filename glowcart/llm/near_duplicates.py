@@ -103,8 +103,8 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     equal += same
             np.fill_diagonal(equal, 0)
             keep[a:b] = (equal >= MATCHES).any(axis=1)
-        yield table.select(["list", "doc_id"]).filter(pa.array(keep)).combine_chunks().to_batches()[0] if keep.any() else \
-            pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, ["list", "doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(table.column(c).to_numpy()[keep]) for c in ("list", "doc_id")],
+                                         ["list", "doc_id"])
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:

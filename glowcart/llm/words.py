@@ -103,7 +103,7 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), data, starts, ends)
 
 
-def slabs(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slabs(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so that work arrays stay small."""
     for batch in batches:
         texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
