@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import decontamination, mixing, near_duplicates, sharding, token_counts, toxicity
+from glowcart.llm import decontamination, mixing, near_duplicates, repeated_passages, sharding, token_counts, toxicity
 from glowcart.sources.tables import table_path
 
 
@@ -61,3 +61,10 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of it stays."""
     return near_duplicates.near_duplicate_groups(_read(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 50-word passages of earlier ones."""
+    kept = repeated_passages.remove_repeated_passages(_read(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
