@@ -10,9 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import decontamination, mixing, near_duplicates, repeated_passages, sharding, token_counts, toxicity
+from glowcart.llm import (decontamination, mixing, near_duplicates, pseudonyms, repeated_passages, sharding,
+                          token_counts, toxicity, url_rules, vector_search)
 from glowcart.sources.tables import table_path
 
+SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+              ("block", "com/de/")]
+
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -68,3 +72,21 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(_read(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def pseudonymize_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with format-preserving pseudonyms for personal data."""
+    return pseudonyms.pseudonymize(_read(spark, root, "documents").select("doc_id", "text"), key="corpus")
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest_vectors(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def judge_page_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page.  A page is labelled bad if its id is labelled toxic or of low quality."""
+    pages = _read(spark, root, "pages").select("page_id", "url")
+    labels = _read(spark, root, "labels").select(F.col("doc_id").alias("page_id"),
+                                                 ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    return url_rules.judge_pages(pages, url_rules.mine_rules(pages.join(labels, "page_id")), SITE_RULES)
