@@ -126,16 +126,18 @@ def without_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, ag
     """The documents that share no passage with the benchmark, as ``find_overlaps`` has it."""
     ship_package(docs.sparkSession)
     for _, index in _indexes(benchmark, window, agreement, most_bytes):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
-
-        @F.arrow_udf("boolean")
-        def clean(texts: pa.Array, sent=sent) -> pa.Array:
-            out = []
-            for batch in slabs([pa.RecordBatch.from_arrays([texts], ["text"])]):
-                kept = np.ones(len(batch), dtype=bool)
-                kept[[t for t, _ in sent.value.overlaps(batch.column("text"))]] = False
-                out.append(kept)
-            return pa.array(np.concatenate(out) if out else np.zeros(0, bool))
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(index))("text"))
     return docs
+
+
+def _clean(sent):
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        out = []
+        for batch in slabs([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            kept = np.ones(len(batch), dtype=bool)
+            kept[[t for t, _ in sent.value.overlaps(batch.column("text"))]] = False
+            out.append(kept)
+        return pa.array(np.concatenate(out) if out else np.zeros(0, bool))
+
+    return clean
