@@ -48,7 +48,7 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slabs(batches):
+    for batch in slabs(batches, limit=1 << 18):
         data, offsets = text_bytes(batch.column("text"))
         grams = list(ngram_buckets(data, offsets))
         ids, shares = [], []
@@ -116,7 +116,7 @@ def toxicity_score(text: Column, docs: DataFrame, weights: np.ndarray) -> Column
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for batch in slabs([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        for batch in slabs([pa.RecordBatch.from_arrays([texts], ["text"])], limit=1 << 18):
             data, offsets = text_bytes(batch.column("text"))
             found = [(_sums(sent.value[g], f), np.diff(f)) for g, f in ngram_buckets(data, offsets)]
             mean = sum(s for s, _ in found) / np.maximum(sum(n for _, n in found), 1)
