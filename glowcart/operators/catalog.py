@@ -32,10 +32,11 @@ def resolve_party(rows: DataFrame, customers: DataFrame, sellers: DataFrame) ->
     """Attach ``customer_id`` and ``seller_id`` to rows keyed by ``user_id``.
 
     An account is a customer, a seller, or neither (an administrator); both columns
-    are NULL for user ids found in neither profile table.
+    are NULL for user ids found in neither profile table.  The lowest id counts where
+    several profiles share a user id.
     """
-    cust = customers.select("user_id", "customer_id").dropDuplicates(["user_id"])
-    sell = sellers.select("user_id", "seller_id").dropDuplicates(["user_id"])
+    cust = customers.groupBy("user_id").agg(F.min("customer_id").alias("customer_id"))
+    sell = sellers.groupBy("user_id").agg(F.min("seller_id").alias("seller_id"))
     return rows.join(cust, "user_id", "left").join(sell, "user_id", "left")
 
 

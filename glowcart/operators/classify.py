@@ -216,14 +216,10 @@ def newest_rows(snapshots: DataFrame) -> DataFrame:
 def score_snapshots(snapshots: DataFrame, model: PipelineModel) -> DataFrame:
     """Set rfm_rank on every row at each customer's newest date to the model's prediction.
 
-    The prediction comes from that date's row with the greatest features; older
-    rows, and newest rows whose features are incomplete, keep their rank.
+    The prediction comes from that date's row with the greatest features, some of
+    which may be missing; older rows keep their rank.
     """
-    newest = newest_rows(snapshots)
-    complete = newest
-    for c in RFM_FEATURES:
-        complete = complete.filter(F.col(c).isNotNull())
-    preds = predict_rank(model, complete).select("customer_id", "record_date",
+    preds = predict_rank(model, newest_rows(snapshots)).select("customer_id", "record_date",
                                                  F.col("prediction").alias("_pred"))
     joined = snapshots.join(preds, ["customer_id", "record_date"], "left")
     return joined.select(*[F.coalesce(F.col("_pred"), F.col("rfm_rank")).cast("int").alias("rfm_rank")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glowcart.functions.expressions import PENDING_STATUSES, month_label, round_half_up
+from glowcart.functions.expressions import PENDING_STATUSES, month_label
 from glowcart.operators.ordinals import position_within
 
 SUM_MONEY = T.DecimalType(28, 2)
@@ -107,11 +107,13 @@ def growth_pct(latest, previous) -> F.Column:
 
     100 when there is no previous value, NULL when the previous value is zero.
     """
-    ratio = F.try_divide((latest - previous).cast(T.DecimalType(38, 10)) * F.lit(100),
-                         previous.cast(T.DecimalType(38, 10)))
+    # Whole hundredths of a percent, rounded once: decimal division would round before.
+    cents = T.DecimalType(38, 0)
+    change, base = ((F.abs(x) * 100).cast(cents) for x in (latest - previous, previous))
+    hundredths = F.call_function("div", change * 20000 + base, F.nullif(base * 2, F.lit(0).cast(cents)))
     return (F.when(previous.isNull(), F.lit(100.0))
             .when(previous == 0, F.lit(None).cast("double"))
-            .otherwise(round_half_up(ratio, 2)))
+            .otherwise(hundredths * F.signum((latest - previous).cast("double")) * F.signum(previous.cast("double")) / 100))
 
 
 def _latest_two(monthly: DataFrame, value: str, compat: bool = False) -> DataFrame:

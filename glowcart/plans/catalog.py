@@ -200,3 +200,30 @@ def product_review_pages(spark: SparkSession, root: str, page_size: int = 100) -
     """Every product's reviews in pages of at most 100, ordered as product_reviews orders them."""
     t = tables(spark, root)
     return catalog.product_review_pages(t.products, t.ratings, page_size)
+
+
+WISHLIST_ITEMS_SQL = """
+SELECT w.customer_id, w.product_id, p.product_brand, p.product_name, p.product_price, p.product_image
+FROM wishlist w JOIN products p USING (product_id)
+"""
+
+
+def wishlist_items(spark: SparkSession, root: str) -> DataFrame:
+    """Wishlist entries of products that still exist, with brand, name, price and image."""
+    t = tables(spark, root)
+    return catalog.wishlist_items(t.wishlist, t.products)
+
+
+RESOLVE_PARTY_SQL = """
+SELECT user_id, (SELECT min(customer_id) FROM shoppers s WHERE s.user_id = a.user_id) AS customer_id,
+       (SELECT min(seller_id) FROM sellers s WHERE s.user_id = a.user_id) AS seller_id
+FROM (SELECT user_id FROM shoppers UNION SELECT user_id FROM sellers UNION SELECT user_id FROM spins) a
+"""
+
+
+def resolve_party(spark: SparkSession, root: str) -> DataFrame:
+    """The customer or seller behind every account that has a profile or played the wheel."""
+    t = tables(spark, root)
+    accounts = (t.shoppers.select("user_id").union(t.sellers.select("user_id")).union(t.spins.select("user_id"))
+                .where("user_id is not null").distinct())
+    return catalog.resolve_party(accounts, t.shoppers, t.sellers)

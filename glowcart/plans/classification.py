@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import hashlib
-import os
 
 from glowcart.operators import classify as cl
 from glowcart.plans.common import tables
-from glowcart.session import checkpoint_root, fresh_path, local_path
+from glowcart.session import checkpoint_root, fresh_path
 from glowcart.sources.store import VersionedStore
 from glowcart.sources.tables import table_path
 
@@ -25,28 +24,13 @@ FROM (SELECT DISTINCT customer_id, record_date, recency, frequency, monetary, r_
 """
 
 
-def stored_model_path(spark: SparkSession, root: str) -> str | None:
-    """Where the tree trained on ``root``'s snapshot table is kept, or None when it cannot be keyed.
-
-    The key is the table's path with its size and modification time, so a changed
-    table gets a new model.  Tables outside the local file system are not keyed, and
-    their jobs train afresh.
-    """
-    path = local_path(table_path(root, "rfm_snapshots"))
-    if "://" in path or not os.path.exists(path):
-        return None
-    stamps = []
-    for base, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [path])]:
-        for name in sorted(files):
-            st = os.stat(os.path.join(base, name))
-            stamps.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    key = hashlib.sha1("|".join([os.path.abspath(path), *stamps]).encode()).hexdigest()[:16]
+def stored_model_path(spark: SparkSession, root: str) -> str:
+    """Where the tree for ``root``'s snapshot table is kept, whatever snapshots are added to the table."""
+    key = hashlib.sha1(table_path(root, "rfm_snapshots").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/rank-tree/{key}"
 
 
-def _saved(model_path: str | None) -> bool:
-    if not model_path:
-        return False
+def _saved(model_path: str) -> bool:
     try:
         cl.load_model(model_path)
         return True
@@ -129,7 +113,7 @@ def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None
     """
     split = _split_complete(spark, root).cache()
     model = cl.fit_rank_tree(split.filter(~F.col("is_test")))
-    path = cl.save_model(model, model_path or stored_model_path(spark, root) or fresh_path(spark, "rank-tree"))
+    path = cl.save_model(model, model_path or stored_model_path(spark, root))
     test = split.filter("is_test")
     before = cl.predict_rank(model, test).select(*cl.SNAPSHOT_COLUMNS, "prediction")
     after = cl.predict_rank(cl.load_model(path), test).select(*cl.SNAPSHOT_COLUMNS, "prediction")
@@ -145,7 +129,7 @@ def scored_snapshots(spark: SparkSession, root: str, model_path: str | None = No
     is used, and trained and stored first if there is none.
     """
     if model_path is None:
-        model_path = stored_model_path(spark, root) or fresh_path(spark, "rank-tree")
+        model_path = stored_model_path(spark, root)
         if not _saved(model_path):
             train_rank_classifier(spark, root, model_path)
     return cl.score_snapshots(tables(spark, root).rfm_snapshots, cl.load_model(model_path))

@@ -74,10 +74,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, as in local tests, a fresh local folder is made and registered.
+    neither is set, a local session gets a fresh folder; any other is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if master.split("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="glowcart-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)

@@ -10,7 +10,9 @@ runs unchanged on it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from glowcart.sources.schemas import TABLES
 from glowcart.sources.tables import scan_table, table_path
@@ -23,11 +25,13 @@ def write_partitioned_tables(spark: SparkSession, source_root: str, target_root:
     for name in TABLES:
         try:
             df = scan_table(spark, source_root, name)
-        except Exception:  # a table this deployment does not have (its path does not resolve) is left out
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # this deployment does not have the table
         writer = df.write.mode("overwrite")
         if name == "shop_orders":
-            writer = df.repartition("orders_year").write.mode("overwrite").partitionBy("orders_year")
+            writer = df.repartition("orders_year", F.pmod(F.hash("orders_id"), F.lit(16))).write.mode("overwrite").partitionBy("orders_year")
         elif name == "order_details":
             writer = (df.repartitionByRange("orders_id").sortWithinPartitions("orders_id").write
                       .mode("overwrite").option("maxRecordsPerFile", lines_per_file))

@@ -66,6 +66,8 @@ RFM_UPLOAD_FIELDS = ("customer_id", "record_date", "recency", "frequency", "mone
 RFM_UPLOADS = _struct(("upload_name", _S), ("line_no", _I),
                       *[(name, _S) for name in RFM_UPLOAD_FIELDS])
 
+WISHLIST = _struct(("customer_id", _L), ("product_id", _L))
+
 TABLES: dict[str, T.StructType] = {
     "sellers": SELLERS,
     "products": PRODUCTS,
@@ -74,6 +76,7 @@ TABLES: dict[str, T.StructType] = {
     "order_details": ORDER_DETAILS,
     "ratings": RATINGS,
     "carts": CARTS,
+    "wishlist": WISHLIST,
     "cart_adds": CART_ADDS,
     "spins": SPINS,
     "prizes": PRIZES,

@@ -75,26 +75,34 @@ def read_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- spin ledger
 
 def start_spin_ledger(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      lateness: str = "3 days", available_now: bool = True, processing_time: str | None = None,
+                      available_now: bool = True, processing_time: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream spin-log files into per-batch (user, day) spin counts, each spin counted once."""
+    """Stream spin-log files into a ledger of spins per user and day, each spin counted once.
+
+    Spins count however late they arrive.  Every batch keeps its spins by day and counts
+    anew only the days it touches, so a replayed batch changes nothing.
+    """
     reader = spark.readStream.schema(SPINS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    spins = (reader.parquet(source).withWatermark("spin_ts", lateness)
-             .dropDuplicates(["spin_id", "spin_ts"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("user_id", utc_date(F.col("spin_ts")).alias("gameplay_date"))
-                  .agg(F.count(F.lit(1)).alias("spins")))
-        _write_batch(counts, f"{sink}/counts", batch_id)
+        session = batch.sparkSession
+        spins = batch.select("spin_id", "user_id", utc_date(F.col("spin_ts")).alias("gameplay_date")).distinct()
+        (spins.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("gameplay_date", "batch_id").parquet(f"{sink}/spins"))
+        kept = session.read.parquet(f"{sink}/spins")
+        touched = kept.where(F.col("batch_id") == batch_id).select("gameplay_date").distinct()
+        counts = (kept.join(touched, "gameplay_date").dropDuplicates(["spin_id"])
+                  .groupBy("user_id", "gameplay_date").agg(F.count(F.lit(1)).alias("spins")))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("gameplay_date")
+         .parquet(f"{sink}/ledger"))
 
-    return _start(spins, handle, checkpoint, available_now, processing_time)
+    return _start(reader.parquet(source), handle, checkpoint, available_now, processing_time)
 
 
 def read_spin_ledger(spark: SparkSession, sink: str, allowance: int = 3) -> DataFrame:
-    counts = spark.read.parquet(f"{sink}/counts")
-    per_day = counts.groupBy("user_id", "gameplay_date").agg(F.sum("spins").alias("spins"))
+    per_day = spark.read.parquet(f"{sink}/ledger").select("user_id", F.col("gameplay_date").cast("date"), "spins")
     return ch.ledger_from_counts(per_day, allowance)
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("sellers", "products", "shoppers", "shop_orders", "order_details", "ratings", "carts",
+SHOP_TABLES = ("sellers", "products", "shoppers", "shop_orders", "order_details", "ratings", "carts", "wishlist",
                "cart_adds", "spins", "prizes", "rfm_snapshots", "rfm_uploads")
 
 
