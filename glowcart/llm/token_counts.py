@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from glowcart.llm.words import slabs
 from glowcart.session import ship_package
 
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LONGEST = 64
 
 _workers: dict[int, tuple[Tokenizer, dict[bytes, int]]] = {}
@@ -38,7 +39,7 @@ def frequent_words(docs: DataFrame, most: int = 50_000) -> list[bytes]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Counter = Counter()
-        for batch in batches:
+        for batch in slabs(batches):
             known.update(chain.from_iterable(_split(batch)))
             if len(known) > 4 * REMEMBERED:
                 known = Counter({w: n for w, n in known.items() if n > 1}) if min(known.values()) == 1 else Counter()
@@ -74,16 +75,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         text, frequent = sent.value
         if number not in _workers:
             _workers.clear()
-            _workers[number] = Tokenizer.from_str(text), {}
-        encoder, remembered = _workers[number]
-        for batch in batches:
+            _workers[number] = Tokenizer.from_str(text), dict(frequent)
+        encoder, lengths = _workers[number]
+        for batch in slabs(batches):
             texts = _split(batch)
-            new = {w for words in texts for w in words if w not in frequent and w not in remembered}
-            if len(remembered) + len(new) > REMEMBERED:
-                remembered.clear()
-                new = {w for words in texts for w in words if w not in frequent}
-            remembered.update(_lengths(encoder, list(new)))
-            lengths = frequent | remembered
+            if len(lengths) > len(frequent) + REMEMBERED:
+                lengths.clear()
+                lengths.update(frequent)
+            lengths.update(_lengths(encoder, list({w for words in texts for w in words if w not in lengths})))
             tokens = [sum(map(lengths.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"),
                                               pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
