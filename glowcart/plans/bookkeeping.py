@@ -3,7 +3,10 @@
 Each ``publish_*`` job takes the current tables and a change table (DataFrames),
 runs the operator, writes every changed table plus a quarantine of rejected
 changes to a ``VersionedStore`` and returns the main result read back from the
-published version.  The jobs over the prize-wheel log and cart requests read
+published version.  New rows (orders, lines, ratings, accounts, prizes, rejected
+changes) are appended to those of earlier batches; changed tables replace their
+last version.  A ``batch`` name makes a job safe to repeat: the store takes each
+name once.  The jobs over the prize-wheel log and cart requests read
 their input tables directly.
 """
 
@@ -31,13 +34,13 @@ def publish_product_changes(spark: SparkSession, products: DataFrame, changes: D
 
 
 def publish_registrations(spark: SparkSession, signups: DataFrame, accounts: DataFrame, max_user_id,
-                          store_root: str | None = None) -> DataFrame:
+                          store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Register accepted sign-ups; publish accounts, profiles and rejected sign-ups together."""
     result = ch.register_accounts(signups, accounts, max_user_id)
     store = _store(spark, store_root, "accounts")
-    store.publish({"new_accounts": result.accounts, "new_customers": result.customers,
-                   "new_sellers": result.sellers, "signup_rejects": result.rejected})
-    return store.read("new_accounts")
+    version = store.publish({}, {"new_accounts": result.accounts, "new_customers": result.customers,
+                                 "new_sellers": result.sellers, "signup_rejects": result.rejected}, batch)
+    return store.read("new_accounts", version=version)
 
 
 def publish_profile_changes(spark: SparkSession, profiles: DataFrame, changes: DataFrame,
@@ -51,23 +54,24 @@ def publish_profile_changes(spark: SparkSession, profiles: DataFrame, changes: D
 
 def publish_checkouts(spark: SparkSession, orders: DataFrame, carts: DataFrame, customers: DataFrame,
                       prizes: DataFrame, products: DataFrame, checkouts: DataFrame,
-                      store_root: str | None = None) -> DataFrame:
+                      store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Place orders for a batch of checkouts and publish every changed table as one version."""
     result = ch.place_orders(orders, carts, customers, prizes, products, checkouts)
     store = _store(spark, store_root, "checkout")
-    store.publish({"new_orders": result.headers, "new_order_lines": result.lines, "carts": result.carts,
-                   "prizes": result.prizes, "products": result.products, "checkout_rejects": result.rejected})
-    return store.read("new_orders")
+    version = store.publish({"carts": result.carts, "prizes": result.prizes, "products": result.products},
+                            {"new_orders": result.headers, "new_order_lines": result.lines,
+                             "checkout_rejects": result.rejected}, batch)
+    return store.read("new_orders", version=version)
 
 
 def publish_ratings(spark: SparkSession, orders: DataFrame, submissions: DataFrame,
-                    store_root: str | None = None) -> DataFrame:
+                    store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Append rating rows, set the rated flag and quarantine malformed submissions, as one version."""
     result = ch.submit_ratings(orders, submissions)
     store = _store(spark, store_root, "ratings")
-    store.publish({"new_ratings": result.ratings, "shop_orders": result.orders,
-                   "rating_rejects": result.rejected})
-    return store.read("new_ratings")
+    version = store.publish({"shop_orders": result.orders},
+                            {"new_ratings": result.ratings, "rating_rejects": result.rejected}, batch)
+    return store.read("new_ratings", version=version)
 
 
 MERGE_CART_SQL = """
@@ -136,7 +140,8 @@ WHERE z.prize_description IS NOT NULL
 """
 
 
-def issue_prizes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def issue_prizes(spark: SparkSession, root: str, store_root: str | None = None,
+                 batch: str | None = None) -> DataFrame:
     """Issue prizes for the allowed spins of each user and day; publish prizes and the ledger.
 
     New prize rows are appended to the prize table with ids after the current
@@ -145,8 +150,6 @@ def issue_prizes(spark: SparkSession, root: str, store_root: str | None = None)
     t = tables(spark, root)
     won = ch.issue_prizes(t.spins, t.shoppers)
     store = _store(spark, store_root, "prizes")
-    store.publish({"issued": won,
-                   "new_prizes": ch.number_new_prizes(won, t.prizes),
-                   "gameplay": ch.daily_play_ledger(t.spins)})
-    return store.read("issued", won.schema)
-
+    version = store.publish({"gameplay": ch.daily_play_ledger(t.spins)},
+                            {"issued": won, "new_prizes": ch.number_new_prizes(won, t.prizes)}, batch)
+    return store.read("issued", won.schema, version)

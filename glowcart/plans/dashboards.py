@@ -8,6 +8,8 @@ from glowcart.operators import dashboards
 from glowcart.plans import reporting as R
 from glowcart.plans import rfm as RF
 from glowcart.plans.common import on_day, tables
+from glowcart.session import fresh_path
+from glowcart.sources.store import VersionedStore
 
 VOUCHER_RATE_SQL = """CASE {v} WHEN 'No Voucher' THEN 1.00 WHEN '5% Off' THEN 0.95 WHEN '10% Off' THEN 0.90
   WHEN '15% Off' THEN 0.85 WHEN '20% Off' THEN 0.80 WHEN '25% Off' THEN 0.75 END"""
@@ -41,10 +43,17 @@ LEFT JOIN ms ON ms.seller_id = s.seller_id
 """
 
 
-def seller_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """One dashboard row per seller."""
+def _written(spark: SparkSession, name: str, rows: DataFrame, store_root: str | None) -> DataFrame:
+    """``rows`` published as table ``name``, read back."""
+    store = VersionedStore(spark, store_root or fresh_path(spark, name))
+    return store.read(name, rows.schema, store.publish({name: rows}))
+
+
+def seller_dashboard(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write one dashboard row per seller to the table ``seller_dashboard`` of a store."""
     t = tables(spark, root)
-    return dashboards.seller_dashboard(t.sellers, t.shop_orders, t.order_details, t.products)
+    rows = dashboards.seller_dashboard(t.sellers, t.shop_orders, t.order_details, t.products)
+    return _written(spark, "seller_dashboard", rows, store_root)
 
 
 CUSTOMER_DASHBOARD_SQL = f"""
@@ -67,11 +76,11 @@ LEFT JOIN rh ON rh.customer_id = s.customer_id
 """
 
 
-def customer_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """One dashboard row per customer."""
+def customer_dashboard(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write one dashboard row per customer to the table ``customer_dashboard`` of a store."""
     t = tables(spark, root)
-    return dashboards.customer_dashboard(t.shoppers, t.shop_orders, t.order_details, t.products,
-                                         t.rfm_snapshots)
+    rows = dashboards.customer_dashboard(t.shoppers, t.shop_orders, t.order_details, t.products, t.rfm_snapshots)
+    return _written(spark, "customer_dashboard", rows, store_root)
 
 
 VOUCHER_PAYMENT_SQL = f"""

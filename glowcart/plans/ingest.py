@@ -10,12 +10,17 @@ from glowcart.sources.store import VersionedStore
 from glowcart.sources.uploads import parse_upload_lines
 
 
-def ingest_rfm_upload(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Load every upload line by position; publish accepted rows and the quarantine together."""
+def ingest_rfm_upload(spark: SparkSession, root: str, store_root: str | None = None,
+                      batch: str | None = None) -> DataFrame:
+    """Load every upload line by position; append accepted rows and the quarantine together.
+
+    Files loaded again append again, unless the load names a ``batch`` that the store already has.
+    Returns the rows that this load appended.
+    """
     accepted, rejected = parse_upload_lines(tables(spark, root).rfm_uploads)
     store = VersionedStore(spark, store_root or fresh_path(spark, "uploads"))
-    store.publish({"rfm_snapshots_appended": accepted, "upload_rejects": rejected})
-    return store.read("rfm_snapshots_appended", accepted.schema)
+    version = store.publish({}, {"rfm_snapshots_appended": accepted, "upload_rejects": rejected}, batch)
+    return store.read("rfm_snapshots_appended", accepted.schema, version)
 
 
 def _field_sql(name: str, kind: str) -> str:

@@ -5,14 +5,16 @@ being read.  ``VersionedStore.publish`` writes every changed table of one batch
 under a new version folder and only then appends one row per table to a small
 manifest table; the manifest append is the commit point.  Readers resolve a
 table through the newest committed version, so a batch whose job dies half-way
-is simply never seen, and a retried batch writes a new version.
+is simply never seen, and a retried batch writes a new version.  Appended rows
+are new files beside the earlier ones; a table is its last replacement and all
+that was appended since.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,49 +38,70 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("table", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("appended", T.BooleanType()),
+    T.StructField("batch", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
 
 class VersionedStore:
-    """Tables published as whole versions under one root folder."""
+    """Tables published as whole versions under one root folder.
+
+    One job at a time publishes to a store; any number may read it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = f"{self.root}/_manifest"
 
-    def _new_version(self) -> str:
-        # Sortable by time, unique across concurrent writers.
-        return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    def _entries(self) -> DataFrame:
+        """The manifest, empty before the first commit."""
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
-        """Write all tables under a new version, then commit them together."""
+    def _new_version(self) -> str:
+        """A version that sorts after all committed ones."""
+        last = self._entries().agg(F.max("version")).first()[0]
+        number = int(last.split("-")[0]) + 1 if last else 1
+        return f"{number:014d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, tables: dict[str, DataFrame], appends: dict[str, DataFrame] | None = None,
+                batch: str | None = None) -> str:
+        """Replace ``tables`` and add the rows of ``appends`` to theirs, committed together as one version.
+
+        A ``batch`` that was committed before is not written again; its version is returned.
+        """
+        if batch is not None:
+            done = self._entries().filter(F.col("batch") == batch).agg(F.min("version")).first()[0]
+            if done:
+                return done
         version = self._new_version()
-        paths = {}
-        for name, df in tables.items():
-            paths[name] = write_table(df, f"{self.root}/v={version}/{name}")
-        rows = [(version, name, path) for name, path in paths.items()]
-        entries = (self.spark.createDataFrame(rows, "version string, table string, path string")
-                   .withColumn("committed_at", F.current_timestamp()))
+        rows = [(version, name, write_table(df, f"{self.root}/v={version}/{name}"), appended, batch)
+                for changed, appended in ((tables, False), (appends or {}, True)) for name, df in changed.items()]
+        entries = (self.spark.createDataFrame(
+            rows, "version string, table string, path string, appended boolean, batch string")
+            .withColumn("committed_at", F.current_timestamp()))
         entries.coalesce(1).write.mode("append").parquet(self.manifest)
         return version
 
-    def current_path(self, table: str) -> str | None:
-        """Path of the newest committed version of ``table`` (a one-row read of the manifest)."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-        except Exception:
-            return None
-        row = (manifest.filter(F.col("table") == table)
-               .orderBy(F.desc("version")).select("path").limit(1).collect())
-        return row[0].path if row else None
-
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        path = self.current_path(table)
-        if path is None:
+    def current_paths(self, table: str) -> list[str]:
+        """Folders that make up ``table``: its last replacement, then what was appended since."""
+        paths: list[str] = []
+        for row in self._entries().filter(F.col("table") == table).orderBy("version").collect():  # a row per publish
+            paths = [*paths, row["path"]] if row["appended"] else [row["path"]]
+        return paths
+
+    def read(self, table: str, schema: T.StructType | None = None, version: str | None = None) -> DataFrame:
+        """``table`` as it stands, or only the rows that ``version`` wrote to it."""
+        paths = self.current_paths(table) if version is None else [f"{self.root}/v={version}/{table}"]
+        if not paths:
             raise KeyError(f"no committed version of {table} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
