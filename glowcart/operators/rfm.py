@@ -8,10 +8,15 @@ and the per-customer windows below are bounded by the calendar.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcart.functions.expressions import change_label
+from glowcart.operators.ordinals import position_within
+from glowcart.operators.sales import SUM_MONEY
+from glowcart.session import checkpoint_root
 from glowcart.sources.schemas import RFM_FEATURES
 
 SNAPSHOT_COLUMNS = ("customer_id", "record_date", *RFM_FEATURES, "rfm_rank")
@@ -61,3 +66,29 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
             .agg(F.max_by(row, key).alias("_row"),
                  F.count_distinct("record_date").alias("n_snapshots")))
     return best.select(*[F.col("_row")[c].alias(c) for c in SNAPSHOT_COLUMNS], "n_snapshots")
+
+
+def build_snapshot(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """An unranked snapshot of every customer with orders up to ``as_of``.
+
+    A norm is 100 times the share of customers that this one equals or beats.  Customers are numbered
+    along each measure with skew-safe positions; the last position of equal values is their count.
+    """
+    day = F.lit(as_of)
+    checkpoint_root(orders.sparkSession)
+    customers = (orders.filter(F.col("orders_date") <= day).groupBy("customer_id")
+                 .agg(F.datediff(day, F.max("orders_date")).alias("recency"),
+                      F.count(F.lit(1)).cast("int").alias("frequency"),
+                      F.sum("orders_amount").cast(SUM_MONEY).alias("monetary"))
+                 .checkpoint())
+    number = customers.count()
+    for measure, norm, worst_first in (("recency", "r_rank_norm", F.desc("recency")),
+                                       ("frequency", "f_rank_norm", F.asc("frequency")),
+                                       ("monetary", "m_rank_norm", F.asc("monetary"))):
+        placed = position_within(customers.select("customer_id", measure), [], [worst_first, F.asc("customer_id")])
+        share = placed.groupBy(measure).agg((F.max("position") * F.lit(100.0) / F.lit(number)).alias(norm))
+        customers = customers.join(share, measure)
+    score = (F.col("r_rank_norm") + F.col("f_rank_norm") + F.col("m_rank_norm")) / 60
+    return customers.select("customer_id", day.alias("record_date"), "recency", "frequency",
+                            F.col("monetary").cast("double").alias("monetary"), "r_rank_norm", "f_rank_norm",
+                            "m_rank_norm", score.alias("rfm_score"), F.lit(None).cast("int").alias("rfm_rank"))

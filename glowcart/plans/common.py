@@ -4,34 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from glowcart.sources.tables import ShopTables
 
+# The last day of the shop's books: jobs about one day take it unless given another.
+CLOSING_DAY = dt.date(2024, 12, 31)
+
 
 def tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(spark, root)
-
-
-def day_literal(day: dt.date | str) -> Column:
-    if isinstance(day, str):
-        day = dt.date.fromisoformat(day)
-    return F.lit(day)
-
-
-def last_trading_day(orders: DataFrame) -> DataFrame:
-    """One row, ``as_of`` = the newest order date: the default day for checkout jobs."""
-    return orders.agg(F.max("orders_date").alias("as_of"))
-
-
-def on_day(df: DataFrame, date_col: str, as_of: dt.date | str | None, orders: DataFrame) -> DataFrame:
-    """Rows of ``df`` dated ``as_of``; when ``as_of`` is None, dated the last trading day.
-
-    A literal day is pushed into the scan.  The derived day is a one-row table, so
-    joining it costs a broadcast of a single row.
-    """
-    if as_of is not None:
-        return df.filter(F.col(date_col) == day_literal(as_of))
-    day = F.broadcast(last_trading_day(orders))
-    return df.join(day, F.col(date_col) == F.col("as_of"), "inner").drop("as_of")

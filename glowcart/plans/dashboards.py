@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowcart.operators import dashboards
 from glowcart.plans import reporting as R
 from glowcart.plans import rfm as RF
-from glowcart.plans.common import on_day, tables
+from glowcart.plans.common import CLOSING_DAY, tables
 from glowcart.session import fresh_path
 from glowcart.sources.store import VersionedStore
 
@@ -99,7 +102,7 @@ def voucher_payment(spark: SparkSession, root: str, compat: bool = False) -> Dat
 
 CHECKOUT_QUOTES_SQL = f"""
 WITH t AS (SELECT customer_id, sum(total_price) AS cart_total FROM carts GROUP BY customer_id),
-d AS (SELECT max(orders_date) AS as_of FROM shop_orders),
+d AS (SELECT DATE '2024-12-31' AS as_of),
 v AS (
   SELECT customer_id, 'No Voucher' AS voucher FROM t
   UNION
@@ -115,10 +118,10 @@ LEFT JOIN shoppers s ON s.customer_id = v.customer_id
 """
 
 
-def checkout_quotes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Quotes for checking out on ``as_of``; by default the last trading day of the order table."""
+def checkout_quotes(spark: SparkSession, root: str, as_of: dt.date = CLOSING_DAY) -> DataFrame:
+    """Quotes for checking out on ``as_of``, under each voucher won that day."""
     t = tables(spark, root)
-    won = on_day(t.prizes, "gameplay_date", as_of, t.shop_orders)
+    won = t.prizes.filter(F.col("gameplay_date") == F.lit(as_of))
     return dashboards.checkout_quotes(t.shoppers, t.carts, won)
 
 

@@ -6,10 +6,12 @@ registered under their own names; the test suite runs it in DuckDB as a check.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcart.operators import sales
-from glowcart.plans.common import on_day, tables
+from glowcart.plans.common import CLOSING_DAY, tables
 
 
 def _units_sql(party: str, attribute: str, value: str = "units") -> str:
@@ -233,15 +235,15 @@ def cart_totals(spark: SparkSession, root: str) -> DataFrame:
 AVAILABLE_VOUCHERS_SQL = """
 SELECT customer_id, prize_description, CAST(count(*) AS BIGINT) AS held
 FROM prizes
-WHERE gameplay_date = (SELECT max(orders_date) FROM shop_orders)
+WHERE gameplay_date = DATE '2024-12-31'
 GROUP BY customer_id, prize_description
 """
 
 
-def available_vouchers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Vouchers won on ``as_of``; by default the last trading day of the order table."""
+def available_vouchers(spark: SparkSession, root: str, as_of: dt.date = CLOSING_DAY) -> DataFrame:
+    """The vouchers each customer won on ``as_of``; those of other days have lapsed."""
     t = tables(spark, root)
-    return sales.vouchers_held(on_day(t.prizes, "gameplay_date", as_of, t.shop_orders))
+    return sales.available_vouchers(t.prizes, as_of)
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcart.operators import rfm
-from glowcart.plans.common import tables
+from glowcart.plans.common import CLOSING_DAY, tables
+from glowcart.session import fresh_path
+from glowcart.sources.store import VersionedStore
 
 RANK_HISTORY_SQL = """
 SELECT customer_id, record_date, max(rfm_rank) AS rfm_rank,
@@ -55,3 +59,28 @@ WHERE rn = 1
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest behavioural snapshot per customer."""
     return rfm.latest_snapshot(tables(spark, root).rfm_snapshots)
+
+
+BUILD_RFM_SNAPSHOT_SQL = """
+WITH c AS (SELECT customer_id, CAST(DATE '2024-12-31' - max(orders_date) AS INTEGER) AS recency,
+                  CAST(count(*) AS INTEGER) AS frequency, sum(orders_amount) AS monetary
+           FROM shop_orders WHERE orders_date <= DATE '2024-12-31' GROUP BY customer_id),
+n AS (SELECT *, 100 * cume_dist() OVER (ORDER BY recency DESC) AS r, 100 * cume_dist() OVER (ORDER BY frequency) AS f,
+             100 * cume_dist() OVER (ORDER BY monetary) AS m FROM c)
+SELECT customer_id, DATE '2024-12-31' AS record_date, recency, frequency, CAST(monetary AS DOUBLE) AS monetary,
+       r AS r_rank_norm, f AS f_rank_norm, m AS m_rank_norm, (r + f + m) / 60 AS rfm_score,
+       CAST(NULL AS INTEGER) AS rfm_rank
+FROM n
+"""
+
+
+def build_rfm_snapshot(spark: SparkSession, root: str, as_of: dt.date = CLOSING_DAY, store_root: str | None = None,
+                       batch: str | None = None) -> DataFrame:
+    """Snapshot every customer's orders up to ``as_of`` and append the rows to the snapshot table.
+
+    They join the rows of uploaded files, ready for the rank classifier.  Returns the appended rows.
+    """
+    snapshot = rfm.build_snapshot(tables(spark, root).shop_orders, as_of)
+    store = VersionedStore(spark, store_root or fresh_path(spark, "snapshot"))
+    version = store.publish({}, {"rfm_snapshots_appended": snapshot}, batch)
+    return store.read("rfm_snapshots_appended", snapshot.schema, version)
