@@ -243,8 +243,8 @@ def place_orders(orders: DataFrame, carts: DataFrame, customers: DataFrame, priz
         F.lit("In Progress").alias("orders_status"), F.col("_ship").alias("orders_shipping_details"),
         F.lit(0).alias("orders_rated"))
     lines = (carts.join(headers.select("customer_id", "orders_id"), "customer_id", "inner")
-             .select("orders_id", "product_id", F.col("quantity").alias("orders_quantity"),
-                     F.col("total_price").alias("orders_total_amount")))
+             .select("orders_id", "product_id", F.col("quantity").cast("bigint").alias("orders_quantity"),
+                     F.col("total_price").cast(SUM_MONEY).alias("orders_total_amount")))
     uses = (ok.filter(F.col("voucher") != "No Voucher")
             .select("customer_id", F.col("order_date").alias("gameplay_date"),
                     F.col("voucher").alias("prize_description"), F.lit(1).alias("uses")))

@@ -12,12 +12,16 @@ their input tables directly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowcart.operators import changes as ch
 from glowcart.plans.common import tables
 from glowcart.session import fresh_path
 from glowcart.sources.store import VersionedStore
+from glowcart.sources.tables import ShopTables
 
 
 def _store(spark: SparkSession, store_root: str | None, purpose: str) -> VersionedStore:
@@ -64,6 +68,36 @@ def publish_checkouts(spark: SparkSession, orders: DataFrame, carts: DataFrame,
     return store.read("new_orders", version=version)
 
 
+def run_checkout_rounds(spark: SparkSession, shop: ShopTables, checkouts: Callable[[DataFrame, DataFrame], DataFrame],
+                        rounds: int = 2, store_root: str | None = None) -> DataFrame:
+    """Check out several times in a row, refilling the carts with all cart requests in between.
+
+    ``checkouts`` makes each round's checkouts from the carts and prizes as they then stand.  Every
+    round works on what the one before published.  Returned is the order table after the last round
+    with each order's round (0 if it was there before), its number of lines and their total.
+    """
+    columns = ["orders_id", "customer_id", "orders_amount", "voucher_applied", "orders_payment"]
+    store = _store(spark, store_root, "checkout-rounds")
+    carts, prizes, products = shop.carts, shop.prizes, shop.products
+    orders = shop.shop_orders.select(*columns, F.lit(0).alias("round"))
+    for number in range(1, rounds + 1):
+        if number > 1:
+            store.publish({"carts": ch.merge_cart(carts, shop.cart_adds)})
+            carts = store.read("carts")
+        placed = publish_checkouts(spark, orders, carts, shop.shoppers, prizes, products, checkouts(carts, prizes),
+                                   store.root)
+        orders = orders.union(placed.select(*columns, F.lit(number).alias("round")))
+        carts, prizes, products = (store.read(name) for name in ("carts", "prizes", "products"))
+    line = ["orders_id", "orders_total_amount"]
+    lines = (shop.order_details.select(*line).union(store.read("new_order_lines").select(*line)).groupBy("orders_id")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("orders_total_amount").alias("line_total")))
+    money = "decimal(28,2)"
+    return orders.join(lines, "orders_id", "left").select(
+        "orders_id", "round", "customer_id", F.col("orders_amount").cast(money).alias("orders_amount"), "voucher_applied",
+        F.col("orders_payment").cast(money).alias("orders_payment"), F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("line_total", F.lit(0)).cast(money).alias("line_total"))
+
+
 def publish_ratings(spark: SparkSession, orders: DataFrame, submissions: DataFrame,
                     store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Append rating rows, set the rated flag and quarantine malformed submissions, as one version."""

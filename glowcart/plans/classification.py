@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-
 from glowcart.operators import classify as cl
+from glowcart.operators import rfm
 from glowcart.plans.common import tables
 from glowcart.session import checkpoint_root, fresh_path
 from glowcart.sources.store import VersionedStore
 from glowcart.sources.tables import table_path
+from glowcart.sources.uploads import parse_upload_lines, read_labelled_rfm_csv, read_upload_files
 
 SPLIT_KEY_SQL = ("md5(concat_ws('|', '0', CAST(customer_id AS VARCHAR), CAST(record_date AS VARCHAR), "
                  "CAST(recency AS VARCHAR), CAST(frequency AS VARCHAR), CAST(rfm_rank AS VARCHAR)))")
@@ -147,3 +149,20 @@ def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None =
     store = VersionedStore(spark, store_root or fresh_path(spark, "snapshots"))
     store.publish({"rfm_snapshots": scored})
     return store.read("rfm_snapshots", snapshots.schema)
+
+
+def rank_customers_from_files(spark: SparkSession, training_path: str, upload_path: str, snapshots: DataFrame,
+                              out: str | None = None) -> DataFrame:
+    """Train on a labelled file, load new snapshot files, and report every customer's new rank and its change.
+
+    The tree, the scored snapshot table with the accepted upload lines in it, and the lines that do
+    not parse are kept under ``out``, by default a fresh folder under the checkpoint root.
+    """
+    base = out or fresh_path(spark, "ranked-files")
+    training = read_labelled_rfm_csv(spark, training_path).filter(F.col("rfm_rank").isNotNull())
+    model_path = cl.save_model(cl.fit_rank_tree(_complete(training)), f"{base}/rank-tree")
+    accepted, rejected = parse_upload_lines(read_upload_files(spark, upload_path))
+    scored = cl.score_snapshots(snapshots.unionByName(accepted), cl.load_model(model_path))
+    store = VersionedStore(spark, base)
+    store.publish({"rfm_snapshots": scored}, {"upload_rejects": rejected})
+    return rfm.rank_change(store.read("rfm_snapshots", snapshots.schema))
