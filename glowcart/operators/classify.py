@@ -4,16 +4,17 @@ Features, in order: recency, frequency, monetary, r_rank_norm, f_rank_norm,
 m_rank_norm, rfm_score; the label is rfm_rank (1-5).
 
 The k-nearest-neighbour search is exact without comparing every test row with
-every training row.  Training rows are cut into equal-count bands on one
-feature (``band_feature``).  A first pass looks only in a test row's own band and
-its two neighbours, which gives an upper bound r on its k-th distance; a second
-pass visits every band that intersects [x - r, x + r] on that feature, which
-contains every true neighbour because |dx| <= distance.  Both passes are
-equi-joins on a band number, so dense bands are split by adaptive skew handling.
+every training row.  Training rows are posted in grids over three features, with
+cells from a quarter to the whole range wide.  A few training rows of each of a
+test row's own cells bound its k-th distance r; then only the cells that
+[x - r, x + r] touches, in the grid whose cells are just wide enough, can hold a
+neighbour.  Both steps are equi-joins on cells.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +25,7 @@ from glowcart.sources.schemas import RFM_FEATURES
 
 SNAPSHOT_COLUMNS = ("customer_id", "record_date", *RFM_FEATURES, "rfm_rank")
 CLASSES = (1, 2, 3, 4, 5)
+GRID_FEATURES = ("monetary", "recency", "frequency")
 
 
 def labelled_rows(snapshots: DataFrame, complete_features: bool = False) -> DataFrame:
@@ -82,46 +84,34 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _band_edges(train: DataFrame, feature: str, bands: int) -> Column:
-    """Scalar subquery: the equal-count quantiles of ``feature`` over the training rows.
-
-    The quantile sketch is merged across tasks into one array of ``bands - 1``
-    numbers, whatever the data size; Spark evaluates the subquery once.
-    """
-    probs = [i / bands for i in range(1, bands)]
-    return train.select(F.percentile_approx(F.col(feature).cast("double"), probs, 10000)).scalar()
-
-
-def _with_edges(df: DataFrame, edges: Column) -> DataFrame:
-    # A column holding the subquery's value; the band lambdas then read the column.
-    return df.withColumn("_edges", edges)
-
-
-def _band_of(value: Column, edges: Column) -> Column:
-    """Number of edges <= value; NULL for a NULL value."""
-    return F.when(value.isNotNull(), F.size(F.filter(edges, lambda e: e <= value)).cast("int"))
-
-
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: str = "monetary",
-                 bands: int | None = None, rows_per_band: int = 20) -> DataFrame:
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 3) -> DataFrame:
     """Majority rank of the k nearest training rows (unscaled Euclidean) for every test row.
 
     Distance ties go to the training row with the lower (customer_id, record_date,
     then remaining columns); vote ties go to the lower rank.  Training rows must have
-    all seven features; a test row missing some is compared on the features it has,
-    and one missing the band feature is compared with every band.  By default the band
-    count follows the training size (about ``rows_per_band`` rows per band, which
-    measured fastest); the result does not depend on it.
+    all seven features; a test row missing some is compared on the features it has.
     """
-    if bands is None:
-        bands = int(min(max(train.count() // rows_per_band, 16), 8192))
-    edge_row = _band_edges(train, band_feature, bands)
-    edges = F.col("_edges")
-    tr = (_with_edges(train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS]), edge_row)
-          .withColumn("band", _band_of(F.col(f"t_{band_feature}").cast("double"), edges)).drop("_edges"))
-    q = _with_edges(test.select(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]).alias("q"),
-                                *[F.col(c) for c in RFM_FEATURES]), edge_row)
-    q = q.withColumn("_x", F.col(band_feature).cast("double")).withColumn("_band", _band_of(F.col("_x"), edges))
+    ties = [F.col(f"t_{c}") for c in SNAPSHOT_COLUMNS]
+    # Of training rows with equal features only the first k can be among the nearest.
+    equal = Window.partitionBy(*[f"t_{c}" for c in RFM_FEATURES]).orderBy(*ties)
+    tr = (train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS])
+          .withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k).drop("_n"))
+    q = test.select(F.struct(*SNAPSHOT_COLUMNS).alias("q"), *RFM_FEATURES,
+                    F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in GRID_FEATURES]).alias("missing"))
+
+    widest = [F.max(F.greatest(*[F.abs(F.col(c).cast("double")) for c in GRID_FEATURES])).alias("m")]
+    span = train.agg(*widest).union(test.agg(*widest)).agg(F.max("m")).first()[0] or 1.0
+    top = max(math.ceil(math.log(2 * span + 1, 4)), 0)  # one cell of this grid holds every row
+    patterns = [r["missing"] for r in q.select("missing").distinct().collect()]  # at most 2 ** 3
+
+    def cell(value: Column) -> Column:
+        return F.floor((value.cast("double") + span) / F.pow(F.lit(4.0), F.col("level")))
+
+    def posted(rows: DataFrame, prefix: str = "") -> DataFrame:
+        """``rows`` once for each grid; features that a test row misses have one cell, 0."""
+        rows = rows.withColumn("level", F.explode(F.sequence(F.lit(-1), F.lit(top))))
+        return rows.withColumns({f"cell_{c}": F.when(F.substring("missing", i + 1, 1) == "1", F.lit(0))
+                                .otherwise(cell(F.col(prefix + c))) for i, c in enumerate(GRID_FEATURES)})
 
     def dist2() -> Column:
         total = F.lit(0.0)
@@ -130,26 +120,27 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, band_feature: st
             total = total + F.coalesce(d * d, F.lit(0.0))
         return total
 
-    tie_order = [F.col("d2")] + [F.col(f"t_{c}") for c in SNAPSHOT_COLUMNS]
-
-    def top_k(pairs: DataFrame) -> DataFrame:
-        w = Window.partitionBy("q").orderBy(*tie_order)
-        return pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-
-    # Pass 1: own band and its neighbours give an upper bound on the k-th distance.
-    near = (q.filter(F.col("_band").isNotNull())
-            .select("*", F.explode(F.sequence(F.col("_band") - 1, F.col("_band") + 1)).alias("band")))
-    first = top_k(near.join(tr, "band").withColumn("d2", dist2()))
-    bound = (first.groupBy("q").agg(F.max("d2").alias("_r2"), F.count(F.lit(1)).alias("_found")))
-    q2 = q.join(bound, "q", "left").withColumn(
-        "_reach", F.when(F.col("_x").isNotNull() & (F.col("_found") >= k), F.sqrt("_r2"))
-        .otherwise(F.lit(float("inf"))))
-    unbounded = F.col("_x").isNull() | (F.col("_reach") == float("inf"))
-    lo = F.when(unbounded, F.lit(0)).otherwise(_band_of(F.col("_x") - F.col("_reach"), edges))
-    hi = F.when(unbounded, F.lit(bands)).otherwise(_band_of(F.col("_x") + F.col("_reach"), edges))
-    # Pass 2: every band that can hold a point within the bound.
-    wide = q2.select("q", *RFM_FEATURES, F.explode(F.sequence(lo, hi)).alias("band"))
-    nearest = top_k(wide.join(tr, "band").withColumn("d2", dist2()))
+    place = ["missing", "level", *[f"cell_{c}" for c in GRID_FEATURES]]
+    grids = posted(tr.withColumn("missing", F.explode(F.array(*map(F.lit, patterns)))) if patterns
+                   else tr.withColumn("missing", F.lit("000")), "t_")
+    samples = (grids.withColumn("_n", F.row_number().over(Window.partitionBy(*place).orderBy(*ties)))
+               .filter(F.col("_n") <= k))
+    bounds = (posted(q).join(samples, place).groupBy("q", "level")
+              .agg(F.max(dist2()).alias("r2"), F.count(F.lit(1)).alias("n"))
+              .groupBy("q").agg(F.coalesce(F.min(F.when(F.col("n") >= k, F.col("r2"))), F.lit(float("inf"))).alias("r2")))
+
+    # A little slack, so that rounding never leaves a neighbour outside.
+    reach = F.least(F.sqrt("r2") * (1 + 1e-9) + 1e-9, F.lit(2 * span + 1))
+    level = F.greatest(F.lit(-1), F.least(F.lit(top), F.ceil(F.log(4.0, 2 * F.col("reach"))).cast("int")))
+    wide = q.join(bounds, "q").withColumn("reach", reach).withColumn("level", level)
+    for i, c in enumerate(GRID_FEATURES):
+        cells = F.sequence(cell(F.col(c) - F.col("reach")), cell(F.col(c) + F.col("reach")))
+        wide = wide.withColumn(f"cell_{c}", F.explode(F.when(F.substring("missing", i + 1, 1) == "1",
+                                                             F.array(F.lit(0).cast("long"))).otherwise(cells)))
+    pairs = (wide.join(grids, place).withColumn("d2", dist2())
+             .filter(F.col("d2") <= F.col("r2") * (1 + 1e-9) + 1e-9))
+    nearest = (pairs.withColumn("_r", F.row_number().over(Window.partitionBy("q").orderBy("d2", *ties)))
+               .filter(F.col("_r") <= k))
     votes = nearest.groupBy("q", "t_rfm_rank").agg(F.count(F.lit(1)).alias("_v"))
     wv = Window.partitionBy("q").orderBy(F.desc("_v"), F.asc("t_rfm_rank"))
     winner = votes.withColumn("_p", F.row_number().over(wv)).filter(F.col("_p") == 1)

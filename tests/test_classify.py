@@ -28,13 +28,22 @@ def test_knn_matches_brute_force_sql(spark, small_dir):
     assert_same(C.knn_rank_classify(spark, small_dir), C.KNN_RANK_CLASSIFY_SQL, small_dir)
 
 
-def test_knn_with_many_and_few_bands(spark, small_dir):
-    split = C._split_complete(spark, small_dir)
-    train, test = split.filter(~F.col("is_test")), split.filter("is_test")
-    base = cl.knn_classify(train, test, bands=64)
-    for bands in (2, 500):
-        other = cl.knn_classify(train, test, bands=bands)
-        assert base.exceptAll(other).count() == 0
+def test_knn_with_equal_rows_missing_features_and_far_points(spark):
+    schema = "customer_id long, record_date date, recency int, frequency int, monetary double, r_rank_norm double, " \
+             "f_rank_norm double, m_rank_norm double, rfm_score double, rfm_rank int"
+    day = dt.date(2024, 12, 31)
+    train = [(i, day, i % 7, i % 3, float(i // 40 * 10), 1.0, 2.0, 3.0, 1.0, i % 5 + 1) for i in range(200)]
+    test = [(1000, day, 3, 1, 20.0, 1.0, 2.0, 3.0, 1.0, 1), (1001, day, None, 1, None, 1.0, None, 3.0, 1.0, 2),
+            (1002, day, 90_000, 1, -5e6, 1.0, 2.0, 3.0, 1.0, 3), (1003, day, *[None] * 7, 4)]
+
+    def nearest(row):
+        def distance(other):
+            return sum((a - b) ** 2 for a, b in zip(row[2:9], other[2:9]) if a is not None)
+        ranks = [r[9] for r in sorted(train, key=lambda r: (distance(r), r[0]))[:3]]
+        return min(ranks, key=lambda r: (-ranks.count(r), r))
+
+    got = cl.knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)).collect()
+    assert {r.customer_id: r.prediction for r in got} == {row[0]: nearest(row) for row in test}
 
 
 def test_tree_quality_and_reload(spark, small_dir, scratch):
