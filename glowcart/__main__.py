@@ -17,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from glowcart.plans import (bookkeeping, catalog, classification, dashboards, forecasting, ingest,
+from glowcart.plans import (audit, bookkeeping, catalog, classification, dashboards, forecasting, ingest,
                             recommendations, reporting, rfm)
 from glowcart.session import apply_scale_defaults
 from glowcart.streaming import jobs as streams
 
-JOB_MODULES = (reporting, catalog, dashboards, rfm, recommendations, bookkeeping, forecasting, classification,
+JOB_MODULES = (reporting, audit, catalog, dashboards, rfm, recommendations, bookkeeping, forecasting, classification,
                ingest, streams)
 
 
