@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\d.-])(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\d-])"
-PERSONAL = "|".join([EMAIL, PHONE, CARD, ADDRESS, SOCIAL, DATE])
+PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, SOCIAL, DATE])
+# Card numbers as they are printed, those of 16 digits before longer ones; they may overlap in a row of numbers.
+PRINTED = [r"\d{13,19}(?!\d)", r"\d{4}(?:[ -]\d{4}){3}(?!\d)", r"\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"]
+LONG = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}(?!\d)"
+# Digits in any other groups are a card number only if they stand alone.
+LOOSE = rf"(?<!\d[ -])\d(?:\d|[ -](?!{'|'.join([PERSONAL, *PRINTED])})\d){{12,18}}(?![ -]?\d)"
+CARD_START = r"(?<![\d.-])"
 # Days from 1900-01-01 to 2099-12-31 are 17 * 4297.
 DATE_SIDES = (17, 4297)
 
@@ -97,7 +102,15 @@ def _card(found: Column, key: str) -> Column:
                    key, "card")
     body = F.concat(F.substr(digits, F.lit(1), F.lit(1)), _padded(new, inner))
     check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _refilled(found, F.concat(body, check.cast("string")))).otherwise(found)
+    return _refilled(found, F.concat(body, check.cast("string")))
+
+
+def card_numbers(text: Column) -> Column:
+    """All card numbers in ``text`` with a valid check digit, as they are written there."""
+    # A lookahead takes up no text, so a number is found whatever stands before it.
+    every = F.concat(*(F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({form}))"), F.lit(1))
+                       for form in ("|".join(PRINTED), LONG, LOOSE)))
+    return F.array_distinct(F.filter(every, lambda c: luhn_sum(_digits(c)) % 10 == 0))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -126,7 +139,7 @@ def _date(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PERSONAL``; values that fail their format's checks stay."""
+    """The pseudonym of one match of ``PERSONAL`` or card number; values that fail their format's checks stay."""
     name = F.substring_index(found, "@", 1)
     return (F.when(found.contains("@"), F.concat(permuted_name(name, key), F.substr(found, F.length(name) + 1, F.length(found))))
             .when(found.rlike(f"^(?:{PHONE})$"), _phone(found, key))
@@ -144,11 +157,16 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     ``key`` always gives the same pseudonyms; keep it secret.  Null texts stay null, with 0 values; text
     around the values is unchanged.  A column named ``n_replaced`` is replaced.
     """
-    pattern = F.lit(PERSONAL)
+    # A pattern can't tell valid card numbers, so each text's own are added to its pattern.
+    cards = F.when(F.col("text").rlike(r"\d(?:[ -]?\d){12}"), card_numbers(F.col("text")))
+    pattern = F.when(F.size("_cards") > 0, F.concat(F.lit(f"{PERSONAL}|{CARD_START}(?:"), F.array_join("_cards", "|"),
+                                                    F.lit(r")(?!\d)"))).otherwise(PERSONAL)
     # Few texts have digits or @; a plain search spares the others the long pattern.
-    found = F.when(F.col("text").rlike("[@0-9]") & F.col("text").rlike(PERSONAL), F.regexp_extract_all("text", pattern, F.lit(0)))
-    rows = docs.withColumn("_found", found).withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key)))
-    joined = F.array_join(F.flatten(F.zip_with(F.split("text", PERSONAL, -1), "_new", lambda a, b: F.array(a, b))), "")
+    found = F.when(F.col("text").rlike("[@0-9]") & ((F.size("_cards") > 0) | F.col("text").rlike(PERSONAL)),
+                   F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+    rows = (docs.withColumn("_cards", cards).withColumn("_pattern", pattern).withColumn("_found", found)
+            .withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key))))
+    joined = F.array_join(F.flatten(F.zip_with(F.split("text", F.col("_pattern"), -1), "_new", lambda a, b: F.array(a, b))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     return (rows.withColumn("text", F.when(F.col("_found").isNotNull(), joined).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.when(F.col("_found").isNotNull(), changed).otherwise(0)).drop("_found", "_new"))
+            .withColumn("n_replaced", F.when(F.col("_found").isNotNull(), changed).otherwise(0)).drop("_cards", "_pattern", "_found", "_new"))

@@ -201,6 +201,24 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert pseudonyms.pseudonymize(empty, "k").count() == 0
 
 
+def test_pseudonyms_of_values_beside_other_numbers(spark):
+    # All personal data here is invented.
+    card, phone, social, day = "4111 1111 1111 1111", "555-123-4567", "123-45-6789", "1985-03-14"
+    rows = [(f"{card} 12/25", [card]), ("4111111111111111 123", ["4111111111111111"]), (f"{social} {day}", [social, day]),
+            (f"{social} {phone}", [social, phone]), (f"{day} 1990-07-22", [day, "1990-07-22"]), (f"{card} 123", [card]),
+            (f"2024 {card} {card}", [card, card]), (f"7 {card} {phone}", [card, phone]), (f"12 {social} {card} {day}", [social, card, day]),
+            ("3782 822463 10005 1234", ["3782 822463 10005"]), ("41111111 11111111", ["41111111 11111111"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    alone = spark.createDataFrame([(v, v) for v in {v for _, values in rows for v in values}], "value string, text string")
+    new = {r.value: r.text for r in pseudonyms.pseudonymize(alone, "k").collect()}
+    assert all(a != b for a, b in new.items())
+    for r in pseudonyms.pseudonymize(docs, "k").collect():
+        want, values = rows[r.doc_id]
+        for v in set(values):
+            want = want.replace(v, new[v])
+        assert (r.text, r.n_replaced) == (want, len(values))
+
+
 def test_vector_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 1.5, (1500, 1))
