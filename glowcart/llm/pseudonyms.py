@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\d.-])(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+# After +1 or in brackets any area code counts, also those that aren't given out.
+PHONE = r"(?<![\d.-])(?:(?:\+1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-]|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\d-])"
@@ -115,9 +116,12 @@ def card_numbers(text: Column) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     digits = _digits(found)
-    own = F.right(digits, F.lit(10))
-    new = permuted(own.cast("long") - 2_000_000_000, 800_000, 10_000, key, "phone") + 2_000_000_000
-    return _refilled(found, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), new.cast("string")))
+    own = F.right(digits, F.lit(10)).cast("long")
+    # Area codes from 200 stay in their range, as only they can be written without +1 and brackets.
+    low = own < 2_000_000_000
+    start = F.when(low, 0).otherwise(2_000_000_000)
+    new = permuted(own - start, F.when(low, 200_000).otherwise(800_000), 10_000, key, "phone") + start
+    return _refilled(found, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), _padded(new, 10)))
 
 
 def _address(found: Column, key: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -219,6 +220,15 @@ def test_pseudonyms_of_values_beside_other_numbers(spark):
         assert (r.text, r.n_replaced) == (want, len(values))
 
 
+def test_pseudonyms_of_phones_with_any_area_code(spark):
+    # All phone numbers here are invented.
+    rows = ["+1 (162) 555-6820", "(162) 555-6820", "+1 012-555-6820", "162-555-6820"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    a, b, c, d = (r.text for r in sorted(pseudonyms.pseudonymize(docs, "k").collect()))
+    assert a == "+1 " + b != rows[0] and re.fullmatch(r"\([01]\d\d\) \d{3}-\d{4}", b)
+    assert c != rows[2] and re.fullmatch(r"\+1 [01]\d\d-\d{3}-\d{4}", c) and d == rows[3]
+
+
 def test_vector_search_finds_most_neighbours(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 1.5, (1500, 1))
