@@ -1,14 +1,17 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 A seed is a fixed mask over consecutive words; masked-out positions may hold any word, so a
-passage with replaced words still shares hashes with its source.  Around each shared hash the
+passage with replaced words still shares hashes with its source.  The masks are chosen so that every
+allowed choice of replaced words leaves at least one of them whole.  Around each shared hash the
 document is laid beside the benchmark item, and a stretch in which enough words agree counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +21,41 @@ from pyspark.sql import functions as F
 from glowcart.llm.words import mix, slabs, words_of
 from glowcart.session import ship_package
 
-# Offsets of the words that each seed reads: a plain run of eight and two masks with gaps.
-SEEDS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 4, 7, 8, 10, 11), (0, 2, 3, 5, 6, 8, 9, 11))
+LEAST_WORDS = 8
+# Seeds reach over at most so many words.
+REACH = 13
 FILTER_BITS = 22
 
 
+@lru_cache
+def seeds_for(length: int, agreement: float) -> tuple[tuple[int, ...], ...]:
+    """Offsets of the words that each seed reads.
+
+    However the words that may differ lie among ``length``, one seed fits between them.
+    """
+    replaced = length - ceil(agreement * length)
+    # Seeds for a shorter passage with as many replaced words serve this one too.
+    while length > 1 and length - 1 - ceil(agreement * (length - 1)) == replaced:
+        length -= 1
+    # One of several equal pieces has no more than its share of the replaced words.
+    pieces = next(n for n in range(1, length + 1) if length // n <= 20 and comb(length // n, replaced // n) <= 5000)
+    length, replaced = length // pieces, replaced // pieces
+    weight = max(1, min(7, 3 * (length - replaced + 1) // 5))
+    patterns = np.array([sum(1 << p for p in places) for places in combinations(range(length), replaced)])
+    seeds = [(0, *rest) for rest in combinations(range(1, min(REACH, length)), weight - 1)]
+    fits = np.zeros((len(seeds), len(patterns)), dtype=np.float32)
+    for n, seed in enumerate(seeds):
+        mask = sum(1 << offset for offset in seed)
+        for shift in range(length - seed[-1]):
+            fits[n, patterns & (mask << shift) == 0] = 1
+    chosen, open_ = [], np.ones(len(patterns), dtype=np.float32)
+    while open_.any():
+        best = int(np.argmax(fits @ open_))
+        chosen.append(seeds[best])
+        open_ *= 1 - fits[best]
+    return tuple(chosen)
+
+
 def seed_hashes(words: np.ndarray, seed: tuple[int, ...], number: int) -> np.ndarray:
     """The seed's hash at every position from which it fits."""
     length = max(len(words) - seed[-1], 0)
@@ -39,8 +72,11 @@ class SeedIndex:
         found = words_of(pa.array(texts, pa.string()), fold_case=True)
         self.items = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
         self.window, self.agreement = window, agreement
-        rows = [(h, np.full(len(h), i), np.arange(len(h))) for i, words in enumerate(self.items)
-                for n, seed in enumerate(SEEDS) for h in [seed_hashes(words, seed, n)]]
+        own = [seeds_for(min(window, len(words)), agreement) if len(words) >= LEAST_WORDS else () for words in self.items]
+        self.seeds = sorted({seed for seeds in own for seed in seeds})
+        number = {seed: n for n, seed in enumerate(self.seeds)}
+        rows = [(h, np.full(len(h), i, np.int32), np.arange(len(h), dtype=np.int32)) for i, words in enumerate(self.items)
+                for seed in own[i] for h in [seed_hashes(words, seed, number[seed])]]
         hashes, items, places = (np.concatenate(x) for x in zip(*rows)) if rows else (np.zeros(0, np.uint64),) * 3
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], items[order], places[order]
@@ -51,15 +87,17 @@ class SeedIndex:
         """(text, item) -> first word, words and agreeing words of the best stretch."""
         words = words_of(texts, fold_case=True)
         lined_up = set()
-        for n, seed in enumerate(SEEDS):
+        for n, seed in enumerate(self.seeds):
             hashes = seed_hashes(words.hashes, seed, n)
             at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
             text = np.searchsorted(words.first, at, side="right") - 1
             inside = at + seed[-1] < words.first[text + 1]
             at, text = at[inside], text[inside]
             low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
-            for p, t, a, b in zip(at.tolist(), text.tolist(), low.tolist(), high.tolist()):
-                lined_up.update((t, int(self.item[i]), p - int(self.place[i])) for i in range(a, b))
+            count = high - low
+            entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            begin = np.repeat(at, count) - self.place[entry]
+            lined_up.update(zip(np.repeat(text, count).tolist(), self.item[entry].tolist(), begin.tolist()))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for t, i, begin in lined_up:
             item, lo, hi = self.items[i], int(words.first[t]), int(words.first[t + 1])
@@ -92,7 +130,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, agree
     """One row per document and benchmark item that share a passage.
 
     They share one if, without shifting, at least ``agreement`` of ``window`` consecutive words (all
-    words of a shorter item) are equal, A-Z counting as a-z, and one seed lies in it.  Returned are
+    words of a shorter item) are equal, A-Z counting as a-z.  Returned are
     ``doc_id``, ``item_id``, the passage's first word in the document, its words and the equal ones.
     Null and empty texts and items under eight words share nothing; equal items count once, under the
     smallest id.  Large benchmarks are sent to the executors in blocks of ``most_bytes``.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +151,17 @@ def test_benchmark_passages_survive_replaced_words(spark, empty):
     assert decontamination.find_overlaps(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("length", "replaced"), [(8, 1), (10, 2), (14, 2), (15, 3), (19, 3), (20, 4)])
+def test_every_choice_of_replaced_words_is_found(length, replaced):
+    item = words(random.Random(length), length)
+    index = decontamination.SeedIndex([" ".join(item)], 20, 0.8)
+    rows = [" ".join("other" if i in places else w for i, w in enumerate(item))
+            for places in itertools.combinations(range(length), replaced)]
+    found = index.overlaps(pa.array(rows))
+    assert {t for t, _ in found} == set(range(len(rows)))
+    assert {v for v in found.values()} == {(0, length, length - replaced)}
+
+
 def test_token_counts_equal_the_library(spark, texts, empty):
     from tokenizers import Tokenizer
 
