@@ -22,8 +22,8 @@ from glowcart.llm.words import mix, slabs, words_of
 from glowcart.session import ship_package
 
 LEAST_WORDS = 8
-# Seeds reach over at most so many words.
-REACH = 13
+# So many equal words in a row are a shared passage, whatever surrounds them; no seed reaches further.
+UNBROKEN = 13
 FILTER_BITS = 22
 
 
@@ -42,7 +42,7 @@ def seeds_for(length: int, agreement: float) -> tuple[tuple[int, ...], ...]:
     length, replaced = length // pieces, replaced // pieces
     weight = max(1, min(7, 3 * (length - replaced + 1) // 5))
     patterns = np.array([sum(1 << p for p in places) for places in combinations(range(length), replaced)])
-    seeds = [(0, *rest) for rest in combinations(range(1, min(REACH, length)), weight - 1)]
+    seeds = [(0, *rest) for rest in combinations(range(1, min(UNBROKEN, length)), weight - 1)]
     fits = np.zeros((len(seeds), len(patterns)), dtype=np.float32)
     for n, seed in enumerate(seeds):
         mask = sum(1 << offset for offset in seed)
@@ -108,8 +108,15 @@ class SeedIndex:
             length = min(self.window, len(item))
             agree = total[length:] - total[:-length]
             k = int(np.argmax(agree))
+            found = None
             if agree[k] >= self.agreement * length:
                 found = (max(begin + k - lo, 0), length, int(agree[k]))
+            elif (total[UNBROKEN:] - total[:-UNBROKEN] == UNBROKEN).any():
+                breaks = np.flatnonzero(np.concatenate([[0], same[1:], [0]]) == 0)
+                run = int(np.argmax(np.diff(breaks)))
+                equal = int(breaks[run + 1] - breaks[run]) - 1
+                found = (begin + int(breaks[run]) - lo, equal, equal)
+            if found:
                 if (t, i) not in best or (found[2], -found[0]) > (best[t, i][2], -best[t, i][0]):
                     best[t, i] = found
         return best
@@ -130,7 +137,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, agree
     """One row per document and benchmark item that share a passage.
 
     They share one if, without shifting, at least ``agreement`` of ``window`` consecutive words (all
-    words of a shorter item) are equal, A-Z counting as a-z.  Returned are
+    words of a shorter item) or 13 words in a row are equal, A-Z counting as a-z.  Returned are
     ``doc_id``, ``item_id``, the passage's first word in the document, its words and the equal ones.
     Null and empty texts and items under eight words share nothing; equal items count once, under the
     smallest id.  Large benchmarks are sent to the executors in blocks of ``most_bytes``.

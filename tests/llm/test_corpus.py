@@ -162,6 +162,15 @@ def test_every_choice_of_replaced_words_is_found(length, replaced):
     assert {v for v in found.values()} == {(0, length, length - replaced)}
 
 
+def test_thirteen_equal_words_in_a_row_are_a_passage():
+    rng = random.Random(6)
+    item = words(rng, 40)
+    index = decontamination.SeedIndex([" ".join(item)], 20, 0.8)
+    rows = [" ".join(["before"] * 5 + item[at:at + n] + ["after"] * 30) for n in (12, 13, 15) for at in range(0, 41 - n)]
+    found = index.overlaps(pa.array(rows))
+    assert found == {(t, 0): (5, n, n) for t, n in enumerate([12] * 29 + [13] * 28 + [15] * 26) if n > 12}
+
+
 def test_token_counts_equal_the_library(spark, texts, empty):
     from tokenizers import Tokenizer
 
