@@ -193,7 +193,24 @@ def _by_list(rows: DataFrame) -> DataFrame:
     return rows.repartition("list").sortWithinPartitions("list")
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id`` and text; rows without a ``doc_id`` stay."""
+    spark = docs.sparkSession
+    again = (docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("mark")).agg(F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("doc_id").distinct())
+    again = materialize(spark, again, fresh_path(spark, "repeated-rows"))
+    # Texts are only shuffled for ids that do repeat.
+    if again.isEmpty():
+        return docs
+    once = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(again, "doc_id", "left_anti").unionByName(once)
+
+
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicate_groups`` doesn't keep."""
+    """``docs`` without the documents that ``near_duplicate_groups`` doesn't keep.
+
+    Of rows with the same ``doc_id`` and text, one stays at most.
+    """
     gone = near_duplicate_groups(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
+    docs = _without_repeated_rows(docs)
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

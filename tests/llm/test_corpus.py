@@ -71,6 +71,12 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_of_repeated_rows_stays(docs):
+    once = sorted(r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect())
+    twice = near_duplicates.without_near_duplicates(docs.union(docs.where("doc_id % 3 = 0 or doc_id < 9")))
+    assert twice.columns == docs.columns and sorted(r.doc_id for r in twice.collect()) == once
+
+
 def test_large_posting_lists_are_split_without_losing_links(docs, monkeypatch):
     whole = sorted(near_duplicates.near_duplicate_groups(docs).collect())
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
