@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.llm import (decontamination, mixing, near_duplicates, pseudonyms, repeated_passages, sharding,
-                          token_counts, toxicity, url_rules, vector_search)
+from glowcart.llm import (alignment, decontamination, lexical_search, mixing, near_duplicates, pseudonyms, quality,
+                          repeated_passages, sharding, token_counts, toxicity, url_rules, vector_search)
 from glowcart.sources.tables import table_path
 
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -22,9 +22,9 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """True for the fifth of the documents whose labels no model sees."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def held_out(parts: int = 5, part: int = 0) -> Column:
+    """True for the one of ``parts`` parts of the documents whose labels no model sees, false without a ``doc_id``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +90,26 @@ def judge_page_addresses(spark: SparkSession, root: str) -> DataFrame:
     labels = _read(spark, root, "labels").select(F.col("doc_id").alias("page_id"),
                                                  ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     return url_rules.judge_pages(pages, url_rules.mine_rules(pages.join(labels, "page_id")), SITE_RULES)
+
+
+def rank_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a word-piece vocabulary cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(_read(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learnt from the labels outside the held-out quarter."""
+    docs = _read(spark, root, "documents")
+    unseen = held_out(parts=4, part=2)
+    labels = _read(spark, root, "labels").where(~unseen).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(quality.labelled_sample(docs, labels))
+    rows = docs.select("doc_id", unseen.alias("held_out"), quality.text_statistics(F.col("text"), docs).alias("statistics"))
+    return (rows.select("doc_id", "held_out", model.score(F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

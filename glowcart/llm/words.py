@@ -83,11 +83,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """All words of the texts, null counting as empty; ``fold_case`` hashes A-Z as a-z."""
+def words_of(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _is_space) -> Words:
+    """All words of the texts, null counting as empty; ``fold_case`` hashes A-Z as a-z.
+
+    ``between`` marks the bytes that separate words, white space by default.
+    """
     data, offsets = text_bytes(texts)
     word = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_is_space[data], out=word[1:-1])
+    np.logical_not(between[data], out=word[1:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
