@@ -25,6 +25,7 @@ LEAST_WORDS = 8
 # So many equal words in a row are a shared passage, whatever surrounds them; no seed reaches further.
 UNBROKEN = 13
 FILTER_BITS = 22
+MOST_HITS = 1 << 20
 
 
 @lru_cache
@@ -86,7 +87,8 @@ class SeedIndex:
     def overlaps(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
         """(text, item) -> first word, words and agreeing words of the best stretch."""
         words = words_of(texts, fold_case=True)
-        lined_up = set()
+        lined_up, longest = np.zeros(0, np.int64), max(map(len, self.items), default=0)
+        span = len(words.hashes) + longest + 1
         for n, seed in enumerate(self.seeds):
             hashes = seed_hashes(words.hashes, seed, n)
             at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
@@ -94,12 +96,17 @@ class SeedIndex:
             inside = at + seed[-1] < words.first[text + 1]
             at, text = at[inside], text[inside]
             low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
-            count = high - low
-            entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-            begin = np.repeat(at, count) - self.place[entry]
-            lined_up.update(zip(np.repeat(text, count).tolist(), self.item[entry].tolist(), begin.tolist()))
+            total = np.cumsum(high - low)
+            # A word repeated in text and item fits in many places, so hits are taken in parts and merged.
+            for part in np.split(np.arange(len(at)), np.searchsorted(total, np.arange(MOST_HITS, total[-1], MOST_HITS)) if len(at) else []):
+                count = (high - low)[part]
+                entry = np.arange(count.sum()) + np.repeat(low[part] - np.cumsum(count) + count, count)
+                begin = np.repeat(at[part], count) - self.place[entry] + longest
+                found = (np.repeat(text[part], count) * len(self.items) + self.item[entry]) * span + begin
+                lined_up = np.union1d(lined_up, found) if len(found) else lined_up
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for t, i, begin in lined_up:
+        for pair, begin in zip((lined_up // span).tolist(), (lined_up % span - longest).tolist()):
+            t, i = divmod(pair, len(self.items))
             item, lo, hi = self.items[i], int(words.first[t]), int(words.first[t + 1])
             same = np.zeros(len(item) + 1, dtype=np.int64)
             a, b = max(begin, lo), min(begin + len(item), hi)

@@ -6,6 +6,7 @@ Each job is a function of (spark, folder) over the whole of its table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,13 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymize_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with format-preserving pseudonyms for personal data."""
-    return pseudonyms.pseudonymize(_read(spark, root, "documents").select("doc_id", "text"), key="corpus")
+    """All documents with format-preserving pseudonyms for personal data.
+
+    The setting ``spark.glowcart.pseudonymKey`` links the pseudonyms of several runs.  Without it each run
+    draws a key of its own and keeps it nowhere.
+    """
+    key = spark.conf.get("spark.glowcart.pseudonymKey", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymize(_read(spark, root, "documents").select("doc_id", "text"), key)
 
 
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -63,9 +63,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     for i in order:
         if left <= window:
             break
-        if take[i] < counts[i] and lengths[i] <= left:
-            take[i] += 1
-            left -= int(lengths[i])
+        more = min(int(counts[i] - take[i]), left // int(lengths[i]), -((window - left) // int(lengths[i]))) if lengths[i] else 0
+        take[i] += more
+        left -= more * int(lengths[i])
+    if left > window:  # every document left is longer than what is left
+        return take
     by = np.full(left + 1, -1)
     by[0] = len(lengths)
     number = np.zeros(left + 1, dtype=np.int64)
@@ -106,14 +108,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tup
 
     The words of all copies of a source come near its target; reruns choose the same documents.
     Null texts and texts without words have size 0 and no copies.  A null source is a source of
-    its own.  Rows that share source, size and ``doc_id`` are taken or left together.  Columns
+    its own.  Rows that share source, ``doc_id`` and text are taken or left together.  Columns
     with the added names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("size", "source_size", "target", "copies")
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = materialize(spark, docs.select("doc_id", "source", word_count().alias("size")).withColumn("draw", draw),
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    rows = materialize(spark, docs.select("doc_id", "source", word_count().alias("size"), draw.alias("draw")),
                        fresh_path(spark, "mix-rows"))
     lengths = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents"))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))

@@ -27,6 +27,8 @@ MATCHES = 5
 # A pair with enough equal coordinates shares at least one of the first so many.
 PREFIX = COORDINATES - MATCHES + 1
 BLOCK = 1000
+# So many postings of candidates are sent to all executors, about 200 MB; beyond it, texts are shuffled.
+MOST_SENT = 4_000_000
 
 _odd = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -168,19 +170,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = (rows.where("n_shingles > 0 and doc_id is not null").groupBy(*marks)
                .agg(F.min("doc_id").alias("first_id")))
     first = rows.join(classes.withColumnRenamed("first_id", "doc_id"), [*marks, "doc_id"], "left_semi")
-    posted = (first.select("doc_id", "signature", F.posexplode(F.slice("signature", 1, PREFIX)).alias("place", "value"))
-              .select(F.xxhash64("place", "value").alias("posting"), "place", "doc_id", "signature"))
+    posted = (first.select("doc_id", F.posexplode(F.slice("signature", 1, PREFIX)).alias("place", "value"))
+              .select(F.xxhash64("place", "value").alias("posting"), "place", "doc_id"))
     # Long lists are cut into blocks, and each pair of blocks meets in a list of its own.
     lists = (posted.groupBy("posting").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("posting", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    posted = (posted.join(lists, "posting").withColumn("own", own)
+    # Signatures only travel to lists that hold two documents.
+    posted = (posted.join(lists, "posting").join(first.select("doc_id", "signature"), "doc_id").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.xxhash64("posting", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "place",
                       "doc_id", "signature"))
     found = materialize(spark, _by_list(posted).mapInArrow(_collisions, "list long, doc_id long"),
                         fresh_path(spark, "collisions"))
-    links = _by_list(found.join(docs, "doc_id").select("list", "doc_id", "text")).mapInArrow(_links(percent), "a long, b long")
+    sent = F.broadcast(found) if found.count() <= MOST_SENT else found
+    links = _by_list(docs.join(sent, "doc_id").select("list", "doc_id", "text")).mapInArrow(_links(percent), "a long, b long")
     roots = connected_components(links)
     joined = (rows.join(classes, marks, "left").alias("r")
               .join(roots.alias("c"), F.col("r.first_id") == F.col("c.id"), "left"))

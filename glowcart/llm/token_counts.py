@@ -11,11 +11,11 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from glowcart.llm.words import slabs
 from glowcart.session import ship_package
@@ -23,7 +23,10 @@ from glowcart.session import ship_package
 REMEMBERED = 200_000
 LONGEST = 64
 
-_workers: dict[int, tuple[Tokenizer, dict[bytes, int]]] = {}
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+_workers: dict[int, tuple["Tokenizer", dict[bytes, int]]] = {}
 
 
 def _split(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -40,10 +43,10 @@ def frequent_words(docs: DataFrame, most: int = 50_000) -> list[bytes]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Counter = Counter()
         for batch in slabs(batches):
-            known.update(chain.from_iterable(_split(batch)))
+            known.update(w for w in chain.from_iterable(_split(batch)) if len(w) <= LONGEST)
             if len(known) > 4 * REMEMBERED:
                 known = Counter({w: n for w, n in known.items() if n > 1}) if min(known.values()) == 1 else Counter()
-        top = [(w, n) for w, n in known.most_common(most) if n > 1 and len(w) <= LONGEST]
+        top = [(w, n) for w, n in known.most_common(most) if n > 1]
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()),
                                           pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 
@@ -51,7 +54,7 @@ def frequent_words(docs: DataFrame, most: int = 50_000) -> list[bytes]:
             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
-def _lengths(tokenizer: Tokenizer, words: list[bytes]) -> dict[bytes, int]:
+def _lengths(tokenizer: "Tokenizer", words: list[bytes]) -> dict[bytes, int]:
     encoded = tokenizer.encode_batch([w.decode("utf-8") for w in words], add_special_tokens=False)
     return dict(zip(words, map(len, encoded)))
 
@@ -62,6 +65,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``tokenizer_file`` is a ``tokenizers`` file whose pre-tokenizer drops white space, read where
     this is called.  Special strings inside texts are treated as the library does by default.
     """
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
     ship_package(spark)
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -82,8 +87,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             if len(lengths) > len(frequent) + REMEMBERED:
                 lengths.clear()
                 lengths.update(frequent)
-            lengths.update(_lengths(encoder, list({w for words in texts for w in words if w not in lengths})))
+            new = list({w for words in texts for w in words if w not in lengths})
+            lengths.update(_lengths(encoder, new))
             tokens = [sum(map(lengths.__getitem__, words)) for words in texts]
+            for word in new:
+                if len(word) > LONGEST:  # not worth remembering, and of any size
+                    del lengths[word]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"),
                                               pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 

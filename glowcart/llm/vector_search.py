@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glowcart.session import ship_package
+from glowcart.session import fresh_path, ship_package
+from glowcart.sources.store import materialize
 
 CLOSE = 1e-12
 
@@ -156,12 +157,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, recal
     fitted = np.array([r[0] for r in taken.limit(2 * sample).collect()]).reshape(-1, kinds["width"])
     forest = Forest(fitted, float(np.sqrt(kinds["longest"])), trees, depth)
     visits = forest.visits_for(fitted, max(1, round(count * len(fitted) / kinds["n"])), recall)
-    parts, blocks = [], -(-kinds["queries"] // block)
-    for b in range(blocks):
-        asked = rows.where(F.col("is_query") & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b)).distinct().collect()
-        sent = spark.sparkContext.broadcast((forest, np.array([r["vec_id"] for r in asked], dtype=np.int64),
-                                             np.array([r["embedding"] for r in asked]).reshape(-1, kinds["width"]), visits))
-        parts.append(rows.select("vec_id", "embedding").mapInArrow(_search(sent, count), schema))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(queries: DataFrame, number: int, leaves: int) -> DataFrame:
+        parts, blocks = [], -(-number // block)
+        for b in range(blocks):
+            asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).distinct().collect()
+            sent = spark.sparkContext.broadcast((forest, np.array([r["vec_id"] for r in asked], dtype=np.int64),
+                                                 np.array([r["embedding"] for r in asked]).reshape(-1, kinds["width"]), leaves))
+            parts.append(rows.select("vec_id", "embedding").mapInArrow(_search(sent, count), schema))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = (reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+                 .select("query_id", "rank", "vec_id", "score"))
+        return materialize(spark, found, fresh_path(spark, "nearest-vectors"))
+
+    queries = rows.where("is_query").select("vec_id", "embedding")
+    found = best(queries, kinds["queries"], visits)
+    # Queries whose leaves held too few vectors look through all of them.
+    full = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(full, "vec_id", "left_anti")
+    number = short.count()
+    if not number:
+        return found
+    again = best(short, number, trees * 2 ** depth)
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(*again.columns).union(again)

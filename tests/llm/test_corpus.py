@@ -292,3 +292,50 @@ def test_mined_rules_block_their_addresses(spark):
     assert (got[900].host, got[900].path, got[901].host, got[901].verdict) == ("", "", "", "allow")
     assert (got[902].host, got[902].path, got[902].rule) == ("a.org", "/x", "org/") and got[903].rule is None
     assert url_rules.mine_rules(pages.limit(0)).count() == 0
+
+
+def test_host_names_of_any_length(spark):
+    text = "write to x@" + "a." * 100_000 + "b or ann@example.org"
+    row = pseudonyms.pseudonymize(spark.createDataFrame([(1, text)], "doc_id long, text string"), "test key").first()
+    assert row.n_replaced >= 1 and len(row.text) == len(text) and "ann@" not in row.text
+
+
+def test_repeated_words_match_a_repetitive_item():
+    index = decontamination.SeedIndex(["la " * 30, " ".join(VOCABULARY[:20])], 20, 0.8)
+    assert index.overlaps(pa.array(["la " * 20_000, "la " * 12, None]))[0, 0][1:] == (20, 20)
+
+
+def test_very_long_words_are_counted_but_not_kept(spark):
+    from tokenizers import Tokenizer
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["ab" * 50_000 + " c", "c c " + "xyz" * 40, "ab" * 50_000]
+    rows = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    tokenizer = Tokenizer.from_file(vocabulary)
+    assert {r.doc_id: r.n_tokens for r in rows} == {i: len(tokenizer.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("number", [2, 16, 30])
+def test_small_tables_return_every_candidate(spark, number):
+    rng = np.random.default_rng(number)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(number)]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True))
+    each = found.groupBy("query_id").agg(F.count("*").alias("n"), F.countDistinct("vec_id").alias("d"), F.max("rank").alias("r")).collect()
+    assert len(each) == number and {(r.n, r.d, r.r) for r in each} == {(min(20, number - 1),) * 3}
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"w{i} " + "x " * 9, s) for s in "ab" for i in range(1000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=1.5, weights=(1, 1))
+    taken = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert [(r.taken, r.target) for r in taken] == [(15_000, 15_000)] * 2
+
+
+def test_a_budget_below_very_long_texts_needs_no_long_table():
+    take = mixing.fit_budget(np.array([3, 5_000_000_000]), np.array([2, 3]), 7_500_000_000)
+    assert take.tolist() in ([2, 1], [1, 1])
+
+
+def test_rows_without_ids_are_not_held_out(spark):
+    rows = spark.createDataFrame([(None,), (1,)], "doc_id long")
+    assert rows.where(jobs.held_out().isNull()).count() == 0
