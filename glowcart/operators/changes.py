@@ -22,6 +22,7 @@ from glowcart.functions.expressions import (DEFAULT_PROFILE_PICTURE, invoice_num
 from glowcart.operators.catalog import product_reject_reason, validate_registrations
 from glowcart.operators.ordinals import position_within
 from glowcart.operators.sales import SUM_MONEY
+from glowcart.session import checkpoint_root
 from glowcart.sources.schemas import PRODUCTS
 
 
@@ -222,7 +223,9 @@ def place_orders(orders: DataFrame, carts: DataFrame, customers: DataFrame, priz
                .join(held, ["customer_id", "order_date", "voucher"], "left"))
     reason = (F.when(F.col("_amount").isNull(), F.lit("empty cart"))
               .when((F.col("voucher") != "No Voucher") & F.col("_held").isNull(), F.lit("voucher not held")))
-    checked = checked.withColumn("reject_reason", reason)
+    # Six results follow from these few rows, so they are worked out once.
+    checkpoint_root(checkouts.sparkSession)
+    checked = checked.withColumn("reject_reason", reason).checkpoint()
     rejected = (checkouts.join(first, ["customer_id", "seq"], "left_anti")
                 .select("seq", "customer_id", F.lit("repeated checkout").alias("reject_reason"))
                 .unionByName(checked.filter(F.col("reject_reason").isNotNull())

@@ -79,7 +79,7 @@ def build_snapshot(orders: DataFrame, as_of: dt.date) -> DataFrame:
     customers = (orders.filter(F.col("orders_date") <= day).groupBy("customer_id")
                  .agg(F.datediff(day, F.max("orders_date")).alias("recency"),
                       F.count(F.lit(1)).cast("int").alias("frequency"),
-                      F.sum("orders_amount").cast(SUM_MONEY).alias("monetary"))
+                      F.coalesce(F.sum("orders_amount"), F.lit(0)).cast(SUM_MONEY).alias("monetary"))
                  .checkpoint())
     number = customers.count()
     for measure, norm, worst_first in (("recency", "r_rank_norm", F.desc("recency")),

@@ -1,13 +1,12 @@
 """Bookkeeping jobs: apply a batch of changes and publish the changed tables as one version.
 
-Each ``publish_*`` job takes the current tables and a change table (DataFrames),
-runs the operator, writes every changed table plus a quarantine of rejected
-changes to a ``VersionedStore`` and returns the main result read back from the
-published version.  New rows (orders, lines, ratings, accounts, prizes, rejected
-changes) are appended to those of earlier batches; changed tables replace their
-last version.  A ``batch`` name makes a job safe to repeat: the store takes each
-name once.  The jobs over the prize-wheel log and cart requests read
-their input tables directly.
+Each job runs an operator on the current tables and a batch of changes, writes every changed
+table plus a quarantine of rejected changes to a ``VersionedStore`` and returns the main result
+read back from the published version.  New rows join the tables they belong to; changed tables
+replace their last version.  Checkouts, ratings and prizes work on the live tables: they are
+worked out again if another job publishes first, so ids never repeat and no change is lost.
+A ``batch`` name makes a job safe to repeat: the store takes each name once.  The jobs over the
+prize-wheel log and cart requests read their input tables directly.
 """
 
 from __future__ import annotations
@@ -18,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import changes as ch
-from glowcart.plans.common import tables
+from glowcart.operators.sales import SUM_MONEY
+from glowcart.plans.common import store_for, tables
 from glowcart.session import fresh_path
-from glowcart.sources.store import VersionedStore
+from glowcart.sources.store import Snapshot, Tables, VersionedStore
 from glowcart.sources.tables import ShopTables
 
 
@@ -56,19 +56,26 @@ def publish_profile_changes(spark: SparkSession, profiles: DataFrame, changes: D
     return store.read("customer", profiles.schema)
 
 
-def publish_checkouts(spark: SparkSession, orders: DataFrame, carts: DataFrame, customers: DataFrame,
-                      prizes: DataFrame, products: DataFrame, checkouts: DataFrame,
+def publish_checkouts(spark: SparkSession, root: str, checkouts: Callable[[DataFrame, DataFrame], DataFrame],
                       store_root: str | None = None, batch: str | None = None) -> DataFrame:
-    """Place orders for a batch of checkouts and publish every changed table as one version."""
-    result = ch.place_orders(orders, carts, customers, prizes, products, checkouts)
-    store = _store(spark, store_root, "checkout")
-    version = store.publish({"carts": result.carts, "prizes": result.prizes, "products": result.products},
-                            {"new_orders": result.headers, "new_order_lines": result.lines,
-                             "checkout_rejects": result.rejected}, batch)
-    return store.read("new_orders", version=version)
+    """Place orders for a batch of checkouts and publish every changed table as one version.
 
+    ``checkouts`` makes the batch from the carts and prizes as they stand when it is applied.  New orders and
+    their lines join the order tables, so the next batch's ids follow theirs.  Returns the new orders.
+    """
+    store = store_for(spark, root, store_root, "checkout")
+
+    def check_out(now: Snapshot) -> tuple[Tables, Tables]:
+        result = ch.place_orders(now.shop_orders, now.carts, now.shoppers, now.prizes, now.products,
+                                 checkouts(now.carts, now.prizes))
+        return ({"carts": result.carts, "prizes": result.prizes, "products": result.products},
+                {"shop_orders": result.headers, "order_details": result.lines, "checkout_rejects": result.rejected})
+
+    orders = store.read("shop_orders", version=store.update(check_out, batch))
+    return orders.withColumns({c: F.col(c).cast(SUM_MONEY) for c in ("orders_amount", "orders_payment")})
 
-def run_checkout_rounds(spark: SparkSession, shop: ShopTables, checkouts: Callable[[DataFrame, DataFrame], DataFrame],
+
+def run_checkout_rounds(spark: SparkSession, root: str, checkouts: Callable[[DataFrame, DataFrame], DataFrame],
                         rounds: int = 2, store_root: str | None = None) -> DataFrame:
     """Check out several times in a row, refilling the carts with all cart requests in between.
 
@@ -77,35 +84,34 @@ def run_checkout_rounds(spark: SparkSession, shop: ShopTables, checkouts: Callab
     with each order's round (0 if it was there before), its number of lines and their total.
     """
     columns = ["orders_id", "customer_id", "orders_amount", "voucher_applied", "orders_payment"]
-    store = _store(spark, store_root, "checkout-rounds")
-    carts, prizes, products = shop.carts, shop.prizes, shop.products
-    orders = shop.shop_orders.select(*columns, F.lit(0).alias("round"))
+    store = store_for(spark, root, store_root, "checkout-rounds")
+    orders = store.snapshot().shop_orders.select(*columns, F.lit(0).alias("round"))
     for number in range(1, rounds + 1):
         if number > 1:
-            store.publish({"carts": ch.merge_cart(carts, shop.cart_adds)})
-            carts = store.read("carts")
-        placed = publish_checkouts(spark, orders, carts, shop.shoppers, prizes, products, checkouts(carts, prizes),
-                                   store.root)
+            store.update(lambda now: ({"carts": ch.merge_cart(now.carts, now.cart_adds)}, {}))
+        placed = publish_checkouts(spark, store.root, checkouts)
         orders = orders.union(placed.select(*columns, F.lit(number).alias("round")))
-        carts, prizes, products = (store.read(name) for name in ("carts", "prizes", "products"))
-    line = ["orders_id", "orders_total_amount"]
-    lines = (shop.order_details.select(*line).union(store.read("new_order_lines").select(*line)).groupBy("orders_id")
+    lines = (store.read("order_details").groupBy("orders_id")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum("orders_total_amount").alias("line_total")))
-    money = "decimal(28,2)"
     return orders.join(lines, "orders_id", "left").select(
-        "orders_id", "round", "customer_id", F.col("orders_amount").cast(money).alias("orders_amount"), "voucher_applied",
-        F.col("orders_payment").cast(money).alias("orders_payment"), F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("line_total", F.lit(0)).cast(money).alias("line_total"))
+        "orders_id", "round", "customer_id", F.col("orders_amount").cast(SUM_MONEY).alias("orders_amount"), "voucher_applied",
+        F.col("orders_payment").cast(SUM_MONEY).alias("orders_payment"), F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("line_total", F.lit(0)).cast(SUM_MONEY).alias("line_total"))
 
 
-def publish_ratings(spark: SparkSession, orders: DataFrame, submissions: DataFrame,
+def publish_ratings(spark: SparkSession, root: str, submissions: Callable[[ShopTables], DataFrame],
                     store_root: str | None = None, batch: str | None = None) -> DataFrame:
-    """Append rating rows, set the rated flag and quarantine malformed submissions, as one version."""
-    result = ch.submit_ratings(orders, submissions)
-    store = _store(spark, store_root, "ratings")
-    version = store.publish({"shop_orders": result.orders},
-                            {"new_ratings": result.ratings, "rating_rejects": result.rejected}, batch)
-    return store.read("new_ratings", version=version)
+    """Append rating rows to the rating table, set the rated flag and quarantine malformed forms, as one version.
+
+    ``submissions`` makes the forms from the tables as they stand when they are applied.
+    """
+    store = store_for(spark, root, store_root, "ratings")
+
+    def submit(now: Snapshot) -> tuple[Tables, Tables]:
+        result = ch.submit_ratings(now.shop_orders, submissions(now))
+        return {"shop_orders": result.orders}, {"ratings": result.ratings, "rating_rejects": result.rejected}
+
+    return store.read("ratings", version=store.update(submit, batch))
 
 
 MERGE_CART_SQL = """
@@ -178,12 +184,17 @@ def issue_prizes(spark: SparkSession, root: str, store_root: str | None = None,
                  batch: str | None = None) -> DataFrame:
     """Issue prizes for the allowed spins of each user and day; publish prizes and the ledger.
 
-    New prize rows are appended to the prize table with ids after the current
-    maximum; the daily ledger is written beside them in the same version.
+    New prize rows are appended to the prize table with ids after its current maximum, and the daily
+    ledger is written in the same version.  A spin is rewarded once, however often the job runs on the
+    same live tables.  Returns the spins that this run rewarded.
     """
-    t = tables(spark, root)
-    won = ch.issue_prizes(t.spins, t.shoppers)
-    store = _store(spark, store_root, "prizes")
-    version = store.publish({"gameplay": ch.daily_play_ledger(t.spins)},
-                            {"issued": won, "new_prizes": ch.number_new_prizes(won, t.prizes)}, batch)
-    return store.read("issued", won.schema, version)
+    store = store_for(spark, root, store_root, "prizes")
+
+    def issue(now: Snapshot) -> tuple[Tables, Tables]:
+        won = ch.issue_prizes(now.spins, now.shoppers)
+        if "issued_prizes" in now.paths:
+            won = won.join(now.get("issued_prizes").select("spin_id"), "spin_id", "left_anti")
+        return ({"gameplay": ch.daily_play_ledger(now.spins)},
+                {"issued_prizes": won, "prizes": ch.number_new_prizes(won, now.prizes)})
+
+    return store.read("issued_prizes", version=store.update(issue, batch))

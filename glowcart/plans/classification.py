@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from glowcart.functions.expressions import change_label
 from glowcart.operators import classify as cl
 from glowcart.operators import rfm
-from glowcart.plans.common import tables
+from glowcart.plans.common import store_for, tables
 from glowcart.session import checkpoint_root, fresh_path
 from glowcart.sources.store import VersionedStore
 from glowcart.sources.tables import table_path
@@ -32,11 +35,13 @@ def stored_model_path(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/rank-tree/{key}"
 
 
-def _saved(model_path: str) -> bool:
+def _saved(spark: SparkSession, model_path: str) -> bool:
     try:
-        cl.load_model(model_path)
+        spark.read.text(f"{model_path}/metadata")
         return True
-    except Exception:  # nothing saved there yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -124,17 +129,23 @@ def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None
     return cl.classification_report(before.select(F.col("rfm_rank").alias("label"), "prediction"))
 
 
+def ready_model(spark: SparkSession, root: str, model_path: str | None) -> str:
+    """``model_path``, or else the path of the tree stored for ``root``, which is trained if there is none."""
+    if model_path is None:
+        model_path = stored_model_path(spark, root)
+        if not _saved(spark, model_path):
+            train_rank_classifier(spark, root, model_path)
+    return model_path
+
+
 def scored_snapshots(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The snapshot table with each customer's newest snapshot scored by the stored tree.
 
     Without ``model_path`` the tree stored for this table by ``train_rank_classifier``
     is used, and trained and stored first if there is none.
     """
-    if model_path is None:
-        model_path = stored_model_path(spark, root)
-        if not _saved(model_path):
-            train_rank_classifier(spark, root, model_path)
-    return cl.score_snapshots(tables(spark, root).rfm_snapshots, cl.load_model(model_path))
+    model = cl.load_model(ready_model(spark, root, model_path))
+    return cl.score_snapshots(tables(spark, root).rfm_snapshots, model)
 
 
 def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None = None,
@@ -144,11 +155,35 @@ def score_rfm_snapshots(spark: SparkSession, root: str, model_path: str | None =
     With no ``model_path`` the tree stored by ``train_rank_classifier`` is used
     (trained first when there is none).
     """
-    snapshots = tables(spark, root).rfm_snapshots
-    scored = scored_snapshots(spark, root, model_path)
-    store = VersionedStore(spark, store_root or fresh_path(spark, "snapshots"))
-    store.publish({"rfm_snapshots": scored})
-    return store.read("rfm_snapshots", snapshots.schema)
+    model = cl.load_model(ready_model(spark, root, model_path))
+    store = store_for(spark, root, store_root, "snapshots")
+    version = store.update(lambda now: ({"rfm_snapshots": cl.score_snapshots(now.rfm_snapshots, model)}, {}))
+    return store.read("rfm_snapshots", version=version)
+
+
+def track_quarterly_ranks(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 3, 31), quarters: int = 8,
+                          store_root: str | None = None) -> DataFrame:
+    """Every customer's rank at each quarter end, with its change since the quarter before.
+
+    Each quarter's snapshot is appended to the live table ``quarterly_snapshots``, and the stored tree ranks
+    them all.  Run again on the same store, the job adds only quarters that the table doesn't have.
+    """
+    model = cl.load_model(ready_model(spark, root, None))
+    store = store_for(spark, root, store_root, "quarterly-ranks")
+    for quarter in range(quarters):
+        months = first.year * 12 + first.month + 3 * quarter  # the month after the quarter's last, counted from 0
+        end = dt.date(months // 12, months % 12 + 1, 1) - dt.timedelta(days=1)
+        name = f"quarter to {end}"
+        if name not in store.snapshot().batches:
+            store.publish({}, {"quarterly_snapshots": rfm.build_snapshot(store.snapshot().shop_orders, end)}, name)
+    ranked = store.update(lambda now: ({"quarterly_snapshots": cl.predict_rank(model, now.get("quarterly_snapshots"))
+                                        .withColumn("rfm_rank", F.col("prediction").cast("int"))
+                                        .select(*cl.SNAPSHOT_COLUMNS)}, {}))
+    by_date = Window.partitionBy("customer_id").orderBy("record_date")  # a row per quarter at most
+    difference = F.col("previous_rank") - F.col("rfm_rank")
+    return (store.read("quarterly_snapshots", version=ranked).withColumn("previous_rank", F.lag("rfm_rank").over(by_date))
+            .select("customer_id", "record_date", "recency", "frequency", "monetary", "rfm_score", "rfm_rank", "previous_rank",
+                    difference.alias("rank_diff"), change_label(difference).alias("change_label")))
 
 
 def rank_customers_from_files(spark: SparkSession, training_path: str, upload_path: str, snapshots: DataFrame,

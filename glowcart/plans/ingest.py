@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glowcart.plans.common import tables
-from glowcart.session import fresh_path
-from glowcart.sources.store import VersionedStore
+from glowcart.plans.common import store_for
 from glowcart.sources.uploads import parse_upload_lines
 
 
 def ingest_rfm_upload(spark: SparkSession, root: str, store_root: str | None = None,
                       batch: str | None = None) -> DataFrame:
-    """Load every upload line by position; append accepted rows and the quarantine together.
+    """Load every upload line by position; append accepted rows to the snapshot table and quarantine the rest.
 
     Files loaded again append again, unless the load names a ``batch`` that the store already has.
     Returns the rows that this load appended.
     """
-    accepted, rejected = parse_upload_lines(tables(spark, root).rfm_uploads)
-    store = VersionedStore(spark, store_root or fresh_path(spark, "uploads"))
-    version = store.publish({}, {"rfm_snapshots_appended": accepted, "upload_rejects": rejected}, batch)
-    return store.read("rfm_snapshots_appended", accepted.schema, version)
+    store = store_for(spark, root, store_root, "uploads")
+    accepted, rejected = parse_upload_lines(store.snapshot().rfm_uploads)
+    version = store.publish({}, {"rfm_snapshots": accepted, "upload_rejects": rejected}, batch)
+    return store.read("rfm_snapshots", version=version)
 
 
 def _field_sql(name: str, kind: str) -> str:

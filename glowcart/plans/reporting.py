@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glowcart.operators import sales
+from glowcart.operators import periods, sales
 from glowcart.plans.common import CLOSING_DAY, tables
 
 
@@ -220,6 +220,25 @@ def best_sellers(spark: SparkSession, root: str) -> DataFrame:
     return sales.best_sellers(tables(spark, root).order_details, n=3)
 
 
+BEST_SELLERS_BY_PERIOD_SQL = """
+WITH u AS (SELECT d.product_id, date_trunc('month', o.orders_date)::DATE AS m, sum(d.orders_quantity) AS units
+           FROM order_details d JOIN shop_orders o USING (orders_id) GROUP BY ALL),
+m AS (SELECT DISTINCT date_trunc('month', orders_date)::DATE AS m FROM shop_orders WHERE orders_date IS NOT NULL),
+t AS (SELECT a.m AS from_month, b.m AS to_month, u.product_id, CAST(sum(u.units) AS BIGINT) AS total_units
+      FROM m a JOIN m b ON a.m <= b.m JOIN u ON u.m BETWEEN a.m AND b.m GROUP BY ALL)
+SELECT from_month, to_month,
+       CAST(row_number() OVER (PARTITION BY from_month, to_month ORDER BY total_units DESC, product_id) AS INTEGER) AS position,
+       product_id, total_units
+FROM t QUALIFY position <= 3
+"""
+
+
+def best_sellers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling products of every period of whole months, for visitors who pick a period."""
+    t = tables(spark, root)
+    return periods.best_sellers_by_period(t.shop_orders, t.order_details)
+
+
 CART_TOTALS_SQL = """
 SELECT customer_id, CAST(sum(total_price) AS DECIMAL(28,2)) AS cart_total,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units

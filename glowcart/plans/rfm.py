@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from glowcart.operators import rfm
-from glowcart.plans.common import CLOSING_DAY, tables
-from glowcart.session import fresh_path
-from glowcart.sources.store import VersionedStore
+from glowcart.plans.common import CLOSING_DAY, store_for, tables
 
 RANK_HISTORY_SQL = """
 SELECT customer_id, record_date, max(rfm_rank) AS rfm_rank,
@@ -80,7 +78,6 @@ def build_rfm_snapshot(spark: SparkSession, root: str, as_of: dt.date = CLOSING_
 
     They join the rows of uploaded files, ready for the rank classifier.  Returns the appended rows.
     """
-    snapshot = rfm.build_snapshot(tables(spark, root).shop_orders, as_of)
-    store = VersionedStore(spark, store_root or fresh_path(spark, "snapshot"))
-    version = store.publish({}, {"rfm_snapshots_appended": snapshot}, batch)
-    return store.read("rfm_snapshots_appended", snapshot.schema, version)
+    store = store_for(spark, root, store_root, "snapshot")
+    snapshot = rfm.build_snapshot(store.snapshot().shop_orders, as_of)
+    return store.read("rfm_snapshots", version=store.publish({}, {"rfm_snapshots": snapshot}, batch))

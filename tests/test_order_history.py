@@ -41,7 +41,7 @@ def test_checkout_rounds_add_up(spark, tiny_dir):
             F.col("customer_id").alias("seq"), "customer_id", F.lit(1).cast("long").alias("seller_id"),
             F.lit("No Voucher").alias("voucher"), F.lit(dt.date(2024, 12, 31)).alias("order_date"))
 
-    rows = bookkeeping.run_checkout_rounds(spark, shop, checkouts).collect()
+    rows = bookkeeping.run_checkout_rounds(spark, tiny_dir, checkouts).collect()
     per_round = {n: [r for r in rows if r.round == n] for n in (0, 1, 2)}
     assert len(per_round[0]) == shop.shop_orders.count()
     assert sum(r.lines for r in per_round[1]) == shop.carts.count()

@@ -9,7 +9,8 @@ import pytest
 from glowcart.operators.catalog import resolve_party
 from glowcart.plans.dashboards import seller_dashboard
 from glowcart.plans.ingest import ingest_rfm_upload
-from glowcart.sources.store import VersionedStore
+from glowcart.sources.store import VersionedStore, create_once
+from glowcart.sources.tables import ShopTables
 from glowcart.sources.uploads import read_labelled_rfm_csv, read_sales_csv, read_upload_files
 
 
@@ -91,9 +92,10 @@ def test_uploads_and_dashboards_reach_their_tables(spark, scratch, tiny_dir):
     store = VersionedStore(spark, root)
     loaded = ingest_rfm_upload(spark, tiny_dir, root, batch="first").count()
     ingest_rfm_upload(spark, tiny_dir, root, batch="first")
-    assert store.read("rfm_snapshots_appended").count() == loaded > 0
+    before = ShopTables(spark, tiny_dir).rfm_snapshots.count()
+    assert store.read("rfm_snapshots").count() - before == loaded > 0
     assert ingest_rfm_upload(spark, tiny_dir, root).count() == loaded
-    assert store.read("rfm_snapshots_appended").count() == 2 * loaded
+    assert store.read("rfm_snapshots").count() - before == 2 * loaded
     shown = seller_dashboard(spark, tiny_dir, root)
     assert sorted(map(str, store.read("seller_dashboard").collect())) == sorted(map(str, shown.collect())) != []
 
