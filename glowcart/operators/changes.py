@@ -258,6 +258,20 @@ def place_orders(orders: DataFrame, carts: DataFrame, customers: DataFrame, priz
     return CheckoutResult(headers, lines, next_carts, next_prizes, next_products, rejected)
 
 
+def order_headers(checkouts: DataFrame, max_id: Column) -> DataFrame:
+    """Headers of new orders, with their ``checkout_id``; ids follow ``max_id`` in the checkouts' order.
+
+    ``checkouts``: checkout_id, customer_id, seller_id, voucher, placed_on, shipping, amount, payment.
+    """
+    number = _next_ids(max_id, F.col("checkout_id"))
+    parts = [F.col("shipping")[part] for part in ("name", "phone", "add1", "add2", "postcode", "city", "state")]
+    return checkouts.select(
+        "checkout_id", number.alias("orders_id"), "customer_id", "seller_id", invoice_number(number).alias("orders_no"),
+        F.col("placed_on").alias("orders_date"), *order_date_parts(F.col("placed_on")), F.col("amount").alias("orders_amount"),
+        F.col("voucher").alias("voucher_applied"), F.col("payment").alias("orders_payment"), F.lit("In Progress").alias("orders_status"),
+        shipping_label(*parts).alias("orders_shipping_details"), F.lit(0).alias("orders_rated"))
+
+
 # ---------------------------------------------------------------- accounts
 
 @dataclass

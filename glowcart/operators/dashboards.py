@@ -45,20 +45,40 @@ def _unit_mixes(lines: DataFrame, party: str, attributes: dict[str, str]) -> Dat
         for panel in attributes])
 
 
+def seller_months(orders: DataFrame) -> DataFrame:
+    """Sales, order counts and status counts per seller and month; sums of such tables are such tables."""
+    pending = F.col("orders_status").isin(*PENDING_STATUSES)
+    completed = F.col("orders_status") == "Completed"
+    return (orders.groupBy("seller_id", "orders_year", "orders_month")
+            .agg(F.sum("orders_amount").cast(SUM_MONEY).alias("amount"),
+                 F.count("orders_no").alias("order_count"),
+                 F.count(F.when(pending, F.col("orders_no"))).alias("_pending"),
+                 F.count(F.when(completed, F.col("orders_no"))).alias("_completed")))
+
+
+def seller_products(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Units per seller and product."""
+    return (details.select("orders_id", "product_id", "orders_quantity").join(orders.select("orders_id", "seller_id"), "orders_id")
+            .groupBy("seller_id", "product_id").agg(F.sum("orders_quantity").cast("bigint").alias("orders_quantity")))
+
+
+def added_up(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of two tables of totals."""
+    values = [c for c in old.columns if c not in keys]
+    return old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).cast(old.schema[c].dataType).alias(c) for c in values])
+
+
 def seller_dashboard(sellers: DataFrame, orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per seller: growth figures, status counts, unit mixes and the monthly series.
+    """One row per seller: growth figures, status counts, unit mixes and the monthly series."""
+    return dashboard_of_totals(sellers, seller_months(orders), seller_products(orders, details), products)
+
 
-    One aggregate over the orders gives monthly sales, order counts and status
-    counts; the growth figures, the monthly series and the seller totals all derive
-    from it.  One join of lines with products and orders feeds both unit mixes.
+def dashboard_of_totals(sellers: DataFrame, monthly: DataFrame, sold: DataFrame, products: DataFrame) -> DataFrame:
+    """The sellers' dashboard from ``seller_months`` and ``seller_products``.
+
+    The growth figures, the monthly series and the seller totals all derive from the months; the units
+    per product, joined with the products as they are now, feed both unit mixes.
     """
-    pending = F.col("orders_status").isin(*PENDING_STATUSES)
-    completed = F.col("orders_status") == "Completed"
-    monthly = (orders.groupBy("seller_id", "orders_year", "orders_month")
-               .agg(F.sum("orders_amount").cast(SUM_MONEY).alias("amount"),
-                    F.count("orders_no").alias("order_count"),
-                    F.count(F.when(pending, F.col("orders_no"))).alias("_pending"),
-                    F.count(F.when(completed, F.col("orders_no"))).alias("_completed")))
     w = Window.partitionBy("seller_id").orderBy(F.desc("orders_year"), F.desc("orders_month"))
     latest = (monthly.withColumn("_prev_amount", F.lead("amount").over(w))
               .withColumn("_prev_count", F.lead("order_count").over(w))
@@ -74,7 +94,7 @@ def seller_dashboard(sellers: DataFrame, orders: DataFrame, details: DataFrame,
         F.sum("_pending").alias("pending_count"), F.sum("_completed").alias("completed_count"),
         labelled_series(label, F.col("amount"), order=[F.col("orders_year"), F.col("orders_month")])
         .alias("monthly_sales"))
-    lines = sales.matched_lines(orders, details, products, ["seller_id"], ["product_category", "product_brand"])
+    lines = sold.join(products.select("product_id", "product_category", "product_brand"), "product_id")
     mixes = _unit_mixes(lines, "seller_id", {"units_by_category": "product_category",
                                              "units_by_brand": "product_brand"})
     out = sellers.select("seller_id")

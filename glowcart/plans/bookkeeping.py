@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import changes as ch
+from glowcart.operators import replay as rp
 from glowcart.operators.sales import SUM_MONEY
 from glowcart.plans.common import store_for, tables
 from glowcart.session import fresh_path
-from glowcart.sources.store import Snapshot, Tables, VersionedStore
+from glowcart.sources.store import Snapshot, Tables, VersionedStore, materialize
 from glowcart.sources.tables import ShopTables
 
 
@@ -99,6 +100,33 @@ def run_checkout_rounds(spark: SparkSession, root: str, checkouts: Callable[[Dat
         F.coalesce("line_total", F.lit(0)).cast(SUM_MONEY).alias("line_total"))
 
 
+def replay_checkouts(spark: SparkSession, root: str, store_root: str | None = None, batch: str | None = None) -> DataFrame:
+    """Replay the log of cart requests and checkouts on the live tables, as one version.
+
+    Every successful checkout becomes an order with its lines, shipped to the address it names; the prizes
+    it used are deleted, stock is reduced and the carts that are left are stored.  Returns every checkout's result.
+    """
+    store = store_for(spark, root, store_root, "replay")
+
+    def replay(now: Snapshot) -> tuple[Tables, Tables]:
+        found = rp.replay_checkouts(now.carts, now.cart_adds, now.checkouts, now.prizes, now.shoppers)
+        found = materialize(spark, found, fresh_path(spark, "replayed"))
+        results = materialize(spark, rp.checkout_results(found, now.checkouts), fresh_path(spark, "checkout-results"))
+        money = (F.col("item.cents").cast("decimal(20,0)") / 100).cast(SUM_MONEY)
+        items = found.select("checkout_id", "customer_id", F.explode("items").alias("item")).select(
+            "checkout_id", "customer_id", "item.product_id", "item.quantity", money.alias("total_price"))
+        headers = ch.order_headers(results.where("result = 'ok'").drop("customer_id").join(now.checkouts, "checkout_id"),
+                                   now.shop_orders.select(F.max("orders_id")).scalar())
+        lines = items.join(headers.select("checkout_id", "orders_id"), "checkout_id").select(
+            "orders_id", "product_id", F.col("quantity").alias("orders_quantity"), F.col("total_price").alias("orders_total_amount"))
+        used = results.where("prize_id is not null").select("prize_id")
+        return ({"carts": items.where("checkout_id is null"), "prizes": now.prizes.join(used, "prize_id", "left_anti"),
+                 "products": ch.decrement_stock(now.products, items.where("checkout_id is not null"))},
+                {"shop_orders": headers, "order_details": lines, "checkout_results": results})
+
+    return store.read("checkout_results", version=store.update(replay, batch))
+
+
 def publish_ratings(spark: SparkSession, root: str, submissions: Callable[[ShopTables], DataFrame],
                     store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Append rating rows to the rating table, set the rated flag and quarantine malformed forms, as one version.

@@ -14,7 +14,7 @@ from glowcart.operators import classify as cl
 from glowcart.operators import rfm
 from glowcart.plans.common import store_for, tables
 from glowcart.session import checkpoint_root, fresh_path
-from glowcart.sources.store import VersionedStore
+from glowcart.sources.store import VersionedStore, materialize
 from glowcart.sources.tables import table_path
 from glowcart.sources.uploads import parse_upload_lines, read_labelled_rfm_csv, read_upload_files
 
@@ -63,7 +63,7 @@ def _complete(df: DataFrame) -> DataFrame:
 
 def fit_rank_tree(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit the tree on the complete training rows, save it, and predict every test row."""
-    split = split_train_test(spark, root).cache()
+    split = materialize(spark, split_train_test(spark, root), fresh_path(spark, "rank-split"))
     model = cl.fit_rank_tree(_complete(split.filter(~F.col("is_test"))))
     cl.save_model(model, model_path or fresh_path(spark, "rank-tree"))
     preds = cl.predict_rank(model, split.filter("is_test"))
@@ -118,7 +118,7 @@ def train_rank_classifier(spark: SparkSession, root: str, model_path: str | None
     of this snapshot table, where scoring jobs find it.  Raises if the reloaded
     model predicts any test row differently.
     """
-    split = _split_complete(spark, root).cache()
+    split = materialize(spark, _split_complete(spark, root), fresh_path(spark, "rank-split"))
     model = cl.fit_rank_tree(split.filter(~F.col("is_test")))
     path = cl.save_model(model, model_path or stored_model_path(spark, root))
     test = split.filter("is_test")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from glowcart.operators import dashboards
 from glowcart.plans import reporting as R
 from glowcart.plans import rfm as RF
-from glowcart.plans.common import CLOSING_DAY, tables
+from glowcart.plans.bookkeeping import replay_checkouts
+from glowcart.plans.common import CLOSING_DAY, store_for, tables
 from glowcart.session import fresh_path
-from glowcart.sources.store import VersionedStore
+from glowcart.sources.store import Snapshot, Tables, VersionedStore, materialize
 
 VOUCHER_RATE_SQL = """CASE {v} WHEN 'No Voucher' THEN 1.00 WHEN '5% Off' THEN 0.95 WHEN '10% Off' THEN 0.90
   WHEN '15% Off' THEN 0.85 WHEN '20% Off' THEN 0.80 WHEN '25% Off' THEN 0.75 END"""
@@ -59,6 +60,48 @@ def seller_dashboard(spark: SparkSession, root: str, store_root: str | None = No
     return _written(spark, "seller_dashboard", rows, store_root)
 
 
+def follow_seller_dashboard(store: VersionedStore) -> DataFrame:
+    """Bring the stored sellers' dashboard up to date; ``changed`` marks rows that differ from the last one.
+
+    Monthly totals and units per product are stored beside it.  Orders and lines added since the last time,
+    which must arrive together, are added to them, and no older order is read.  Where a job has replaced the
+    order table, as status changes do, the totals are made afresh.
+    """
+    def follow(now: Snapshot) -> tuple[Tables, Tables]:
+        months = sold = None
+        if "dashboard_version" in now.paths:
+            last = store.snapshot(now.get("dashboard_version").first()[0])
+            orders, details = (now.added_since(last, name) for name in ("shop_orders", "order_details"))
+            if orders is not None and details is not None:
+                months = dashboards.added_up(now.get("seller_months"), dashboards.seller_months(orders),
+                                             ["seller_id", "orders_year", "orders_month"])
+                sold = dashboards.added_up(now.get("seller_products"), dashboards.seller_products(orders, details),
+                                           ["seller_id", "product_id"])
+        if months is None:
+            months, sold = dashboards.seller_months(now.shop_orders), dashboards.seller_products(now.shop_orders, now.order_details)
+        months, sold = (materialize(store.spark, df, fresh_path(store.spark, "seller-totals")) for df in (months, sold))
+        rows = dashboards.dashboard_of_totals(now.sellers, months, sold, now.products)
+        values = F.struct(*[F.col(c) for c in rows.columns if c != "seller_id"])
+        if "seller_dashboard" in now.paths:
+            before = now.get("seller_dashboard").drop("changed").select("seller_id", values.alias("_before"))
+            rows = rows.join(before, "seller_id", "left").withColumn("changed", ~values.eqNullSafe(F.col("_before"))).drop("_before")
+        else:
+            rows = rows.withColumn("changed", F.lit(True))
+        version = store.spark.createDataFrame([(now.version,)], "version string")
+        return {"seller_months": months, "seller_products": sold, "seller_dashboard": rows, "dashboard_version": version}, {}
+
+    return store.read("seller_dashboard", version=store.update(follow))
+
+
+def refresh_seller_dashboard(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Store the sellers' dashboard, replay the log of checkouts, and show the dashboard with the new orders in it."""
+    store = store_for(spark, root, store_root, "seller-dashboard")
+    follow_seller_dashboard(store)
+    replay_checkouts(spark, store.root)
+    return follow_seller_dashboard(store)
+
+
+
 CUSTOMER_DASHBOARD_SQL = f"""
 WITH ub AS ({_series(R.CUSTOMER_UNITS_BY_BRAND_SQL, 'customer_id', 'product_brand', 'units', 'units_by_brand')}),
 uc AS ({_series(R.CUSTOMER_UNITS_BY_CATEGORY_SQL, 'customer_id', 'product_category', 'units',

@@ -68,6 +68,10 @@ RFM_UPLOADS = _struct(("upload_name", _S), ("line_no", _I),
 
 WISHLIST = _struct(("customer_id", _L), ("product_id", _L))
 
+CHECKOUTS = _struct(("checkout_id", _L), ("after_seq", _L), ("customer_id", _L), ("seller_id", _L), ("voucher", _S),
+                    ("placed_on", _DT),
+                    ("shipping", _struct(*[(part, _S) for part in ("name", "phone", "add1", "add2", "postcode", "city", "state")])))
+
 TABLES: dict[str, T.StructType] = {
     "sellers": SELLERS,
     "products": PRODUCTS,
@@ -82,4 +86,5 @@ TABLES: dict[str, T.StructType] = {
     "prizes": PRIZES,
     "rfm_snapshots": RFM_SNAPSHOTS,
     "rfm_uploads": RFM_UPLOADS,
+    "checkouts": CHECKOUTS,
 }

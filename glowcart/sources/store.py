@@ -98,9 +98,10 @@ Tables = dict[str, DataFrame]
 class Snapshot(ShopTables):
     """All tables of a store as one version left them, whatever is published later."""
 
-    def __init__(self, store: "VersionedStore"):
+    def __init__(self, store: "VersionedStore", version: str | None = None):
         super().__init__(store.spark, store.root)
-        rows = store.entries().orderBy("version", "appended", "path").collect()  # a row per publish and table
+        entries = store.entries() if version is None else store.entries().where(F.col("version") <= version)
+        rows = entries.orderBy("version", "appended", "path").collect()  # a row per publish and table
         self.version = rows[-1]["version"] if rows else None
         self.batches = {r["batch"]: r["version"] for r in reversed(rows) if r["batch"] is not None}
         self.paths: dict[str, list[str]] = {}
@@ -123,6 +124,16 @@ class Snapshot(ShopTables):
         return table if schema in (None, stored) else _typed(table, schema)
 
 
+    def added_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
+        """The rows added to a table after an earlier snapshot, from their files alone; None if it was replaced."""
+        known, paths = earlier.paths[name], self.paths[name]
+        if paths[:len(known)] != known:
+            return None
+        if len(paths) == len(known):
+            return self.spark.createDataFrame([], TABLES[name])
+        return _scan(self.spark, TABLES.get(name), *paths[len(known):])
+
+
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
@@ -149,8 +160,9 @@ class VersionedStore:
                 raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self)
+    def snapshot(self, version: str | None = None) -> Snapshot:
+        """The tables as they stand, or as ``version`` left them."""
+        return Snapshot(self, version)
 
     def start_from(self, root: str) -> "VersionedStore":
         """Add the shop tables of a folder, or of another store, that this store has no version of."""
