@@ -112,7 +112,7 @@ def test_scoring_reuses_the_stored_tree(spark, tiny_dir, scratch):
     path = C.stored_model_path(spark, tiny_dir)
     assert path is not None and path == C.stored_model_path(spark, tiny_dir)
     C.train_rank_classifier(spark, tiny_dir)
-    assert C._saved(path)
+    assert C._saved(spark, path)
     reused = C.scored_snapshots(spark, tiny_dir)
     explicit = C.scored_snapshots(spark, tiny_dir, model_path=path)
     assert reused.exceptAll(explicit).count() == 0 and explicit.exceptAll(reused).count() == 0
