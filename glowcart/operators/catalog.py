@@ -249,6 +249,17 @@ NAME_PATTERN = r"^[A-Za-z0-9]"
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+"
 
 
+def signup_form_reason(*also_required: str) -> F.Column:
+    """First rule that a sign-up's own fields break, or NULL; whether its address is free is not checked."""
+    missing = F.lit(False)
+    for name in ("name", "email", "contact", "gender", *also_required):
+        missing = missing | _blank(F.col(name))
+    return (F.when(missing, F.lit("missing field"))
+            .when(~F.col("name").rlike(NAME_PATTERN), F.lit("bad name"))
+            .when(~F.col("email").rlike(EMAIL_PATTERN), F.lit("bad email"))
+            .when(~F.coalesce(F.col("confirmed"), F.lit(False)), F.lit("mismatch")))
+
+
 def validate_registrations(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     """First failure per sign-up: missing field, email taken, bad name, bad email, mismatch.
 

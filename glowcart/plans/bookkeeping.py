@@ -16,11 +16,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.operators import accounts as ac
 from glowcart.operators import changes as ch
 from glowcart.operators import replay as rp
 from glowcart.operators.sales import SUM_MONEY
 from glowcart.plans.common import store_for, tables
 from glowcart.session import fresh_path
+from glowcart.sources.schemas import ACCOUNTS
 from glowcart.sources.store import Snapshot, Tables, VersionedStore, materialize
 from glowcart.sources.tables import ShopTables
 
@@ -127,6 +129,32 @@ def replay_checkouts(spark: SparkSession, root: str, store_root: str | None = No
     return store.read("checkout_results", version=store.update(replay, batch))
 
 
+def replay_account_requests(spark: SparkSession, root: str, store_root: str | None = None, batch: str | None = None) -> DataFrame:
+    """Bring the live account table up to the end of the log of sign-ups, edits and deletions.
+
+    New accounts get a customer or seller profile, edits reach the profile of their account, and refused
+    sign-ups are kept with their reason.  The first run starts from the profiles, later ones from the account
+    table and the requests that came since.  Profiles outlive deleted accounts, since orders name them.
+    """
+    store = store_for(spark, root, store_root, "accounts")
+
+    def replay(now: Snapshot) -> tuple[Tables, Tables]:
+        requests, started = now.account_requests, "accounts" in now.paths
+        accounts = now.get("accounts", ACCOUNTS) if started else ac.accounts_of_profiles(now.sellers, now.shoppers)
+        if started:
+            requests = requests.where(F.col("seq") > F.coalesce(now.get("account_log_ends").select(F.max("seq")).scalar(), F.lit(0)))
+        log = ac.replay_account_requests(accounts, requests)
+        tables = {"accounts": log.accounts}
+        for party, name in (("customer", "shoppers"), ("seller", "sellers")):
+            profiles = now.get(name)
+            edits = log.edits.where((F.col("role") == party.capitalize()) & (F.col("birth") == 0)).select("seq", "user_id", *ac.FIELDS)
+            added = ac.new_profiles(log, party, profiles.select(F.max(f"{party}_id")).scalar())
+            tables[name] = ch.update_profiles(profiles, edits, f"{party}_").profiles.unionByName(added, allowMissingColumns=True)
+        return tables, {"signup_rejects": log.refused, "account_log_ends": requests.agg(F.max("seq").alias("seq"))}
+
+    return store.read("accounts", ACCOUNTS, version=store.update(replay, batch))
+
+
 def publish_ratings(spark: SparkSession, root: str, submissions: Callable[[ShopTables], DataFrame],
                     store_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Append rating rows to the rating table, set the rated flag and quarantine malformed forms, as one version.

@@ -72,6 +72,14 @@ CHECKOUTS = _struct(("checkout_id", _L), ("after_seq", _L), ("customer_id", _L),
                     ("placed_on", _DT),
                     ("shipping", _struct(*[(part, _S) for part in ("name", "phone", "add1", "add2", "postcode", "city", "state")])))
 
+ACCOUNT_REQUESTS = _struct(("seq", _L), ("action", _S), ("user_id", _L), ("name", _S), ("email", _S), ("contact", _S),
+                           ("gender", _S), ("role", _S), ("confirmed", T.BooleanType()))
+
+RATING_SUBMISSIONS = _struct(("submission_id", _L), ("customer_id", _L), ("orders_id", _L), ("product_ids", T.ArrayType(_L)),
+                             ("scores", T.ArrayType(_I)), ("reviews", T.ArrayType(_S)), ("submitted_on", _DT))
+
+ACCOUNTS = _struct(("user_id", _L), ("user_email", _S), ("user_role", _S), ("created_seq", _L))
+
 TABLES: dict[str, T.StructType] = {
     "sellers": SELLERS,
     "products": PRODUCTS,
@@ -87,4 +95,6 @@ TABLES: dict[str, T.StructType] = {
     "rfm_snapshots": RFM_SNAPSHOTS,
     "rfm_uploads": RFM_UPLOADS,
     "checkouts": CHECKOUTS,
+    "account_requests": ACCOUNT_REQUESTS,
+    "rating_submissions": RATING_SUBMISSIONS,
 }
