@@ -175,12 +175,16 @@ class RatingSubmissionResult:
 def submit_ratings(orders: DataFrame, submissions: DataFrame) -> RatingSubmissionResult:
     """Unzip (product_ids, scores, reviews) arrays into rating rows and mark the orders rated.
 
-    Submissions whose three arrays differ in length are rejected whole.
+    Submissions whose three arrays differ in length, are missing or hold a NULL are rejected whole.
     """
-    same = ((F.size("product_ids") == F.size("scores")) & (F.size("scores") == F.size("reviews")))
-    ok = submissions.filter(same)
-    rejected = (submissions.filter(~same)
-                .select("seq", "orders_id", F.lit("arrays differ in length").alias("reject_reason")))
+    lists = ("product_ids", "scores", "reviews")
+    same = (F.size("product_ids") == F.size("scores")) & (F.size("scores") == F.size("reviews"))
+    gap = F.lit(False)
+    for name in lists:
+        gap = gap | F.col(name).isNull() | F.exists(name, lambda x: x.isNull())
+    reason = F.when(~same, "arrays differ in length").when(gap, "missing value")
+    ok = submissions.filter(reason.isNull())
+    rejected = submissions.select("seq", "orders_id", reason.alias("reject_reason")).filter("reject_reason is not null")
     rows = (ok.select("customer_id", "orders_id", "rating_time",
                       F.explode(F.arrays_zip("product_ids", "scores", "reviews")).alias("z"))
             .select("customer_id", "orders_id", F.col("z.product_ids").alias("product_id"),

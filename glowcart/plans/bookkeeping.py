@@ -170,6 +170,19 @@ def publish_ratings(spark: SparkSession, root: str, submissions: Callable[[ShopT
     return store.read("ratings", version=store.update(submit, batch))
 
 
+def take_rating_forms(store: VersionedStore, batch: str | None = None) -> str:
+    """Add the ratings of all forms not taken yet to the live ratings; a refused form is kept with its reason."""
+    def take(now: Snapshot) -> tuple[Tables, Tables]:
+        forms = now.rating_submissions.withColumnsRenamed({"submission_id": "seq", "submitted_on": "rating_time"})
+        if "rating_forms_taken" in now.paths:
+            forms = forms.join(now.get("rating_forms_taken"), "seq", "left_anti")
+        result = ch.submit_ratings(now.shop_orders, forms)
+        return {"shop_orders": result.orders}, {"ratings": result.ratings, "rating_rejects": result.rejected,
+                                                "rating_forms_taken": forms.select("seq")}
+
+    return store.update(take, batch)
+
+
 MERGE_CART_SQL = """
 WITH a AS (SELECT customer_id, product_id, sum(quantity) AS added, arg_max(price, seq) AS price
            FROM cart_adds GROUP BY customer_id, product_id)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 SHOP_TABLES = ("sellers", "products", "shoppers", "shop_orders", "order_details", "ratings", "carts", "wishlist",
-               "cart_adds", "spins", "prizes", "rfm_snapshots", "rfm_uploads", "checkouts")
+               "cart_adds", "spins", "prizes", "rfm_snapshots", "rfm_uploads", "checkouts", "account_requests", "rating_submissions")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
