@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from glowcart.operators import accounts as ac
 from glowcart.operators import changes as ch
+from glowcart.operators import customers as cu
 from glowcart.operators import replay as rp
 from glowcart.operators.sales import SUM_MONEY
 from glowcart.plans.common import store_for, tables
@@ -170,6 +171,44 @@ def publish_ratings(spark: SparkSession, root: str, submissions: Callable[[ShopT
     return store.read("ratings", version=store.update(submit, batch))
 
 
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH k AS (SELECT customer_id, lower(trim(customer_email)) AS address FROM shoppers),
+p AS (SELECT customer_id, CASE WHEN coalesce(address, '') = '' THEN customer_id
+                               ELSE min(customer_id) OVER (PARTITION BY address) END AS person FROM k),
+c AS (SELECT person, product_id, sum(total_price) AS total FROM carts JOIN p USING (customer_id) GROUP BY ALL),
+w AS (SELECT DISTINCT person, product_id FROM wishlist JOIN p USING (customer_id)),
+o AS (SELECT person, count(*) AS n FROM shop_orders JOIN p USING (customer_id) GROUP BY person),
+r AS (SELECT person, count(*) AS n FROM ratings JOIN p USING (customer_id) GROUP BY person),
+z AS (SELECT person, count(*) AS n FROM prizes JOIN p USING (customer_id) GROUP BY person),
+ct AS (SELECT person, count(*) AS n, sum(total) AS total FROM c GROUP BY person),
+wt AS (SELECT person, count(*) AS n FROM w GROUP BY person),
+g AS (SELECT person, coalesce(list(customer_id ORDER BY customer_id) FILTER (WHERE customer_id <> person), []) AS merged_ids
+      FROM p GROUP BY person)
+SELECT g.person AS customer_id, merged_ids, coalesce(o.n, 0) AS orders, coalesce(r.n, 0) AS ratings, coalesce(z.n, 0) AS prizes,
+       coalesce(ct.n, 0) AS cart_lines, CAST(coalesce(ct.total, 0) AS DECIMAL(28,2)) AS cart_total, coalesce(wt.n, 0) AS wishlist_items
+FROM g LEFT JOIN o USING (person) LEFT JOIN r USING (person) LEFT JOIN z USING (person)
+LEFT JOIN ct USING (person) LEFT JOIN wt USING (person)
+"""
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, store_root: str | None = None, batch: str | None = None) -> DataFrame:
+    """Merge customers with the same e-mail address and move all they have to the profile that stays.
+
+    All six tables change in one version.  Returns every person with the merged ids and what the person now has.
+    """
+    store = store_for(spark, root, store_root, "merged-customers")
+
+    def merge(now: Snapshot) -> tuple[Tables, Tables]:
+        people = materialize(spark, cu.same_person(now.shoppers), fresh_path(spark, "people"))
+        moved = {name: cu.move_rows(now.get(name), people) for name in ("shop_orders", "ratings", "prizes")}
+        lists = {name: cu.merge_lists(now.get(name), people) for name in ("carts", "wishlist")}
+        kept = now.shoppers.join(people.where("person <> customer_id"), "customer_id", "left_anti")
+        return {"shoppers": kept, "merged_customers": cu.merged_people(people)} | moved | lists, {}
+
+    after = store.snapshot(store.update(merge, batch))
+    return cu.holdings(after.get("merged_customers"), after.shop_orders, after.ratings, after.prizes, after.carts, after.wishlist)
+
+
 def take_rating_forms(store: VersionedStore, batch: str | None = None) -> str:
     """Add the ratings of all forms not taken yet to the live ratings; a refused form is kept with its reason."""
     def take(now: Snapshot) -> tuple[Tables, Tables]:
