@@ -4,28 +4,33 @@ Features, in order: recency, frequency, monetary, r_rank_norm, f_rank_norm,
 m_rank_norm, rfm_score; the label is rfm_rank (1-5).
 
 The k-nearest-neighbour search is exact without comparing every test row with
-every training row.  Training rows are posted in grids over three features, with
-cells from a quarter to the whole range wide.  A few training rows of each of a
-test row's own cells bound its k-th distance r; then only the cells that
-[x - r, x + r] touches, in the grid whose cells are just wide enough, can hold a
-neighbour.  Both steps are equi-joins on cells.
+every training row.  A sample of the training rows cuts the feature space into
+boxes of about equal numbers of rows.  The nearest rows in a test row's own box
+bound its k-th distance; then only the boxes within that distance are searched.
+Rows of a box meet in one task, which compares them in NumPy.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from glowcart.session import ship_package
 from glowcart.sources.schemas import RFM_FEATURES
 
 SNAPSHOT_COLUMNS = ("customer_id", "record_date", *RFM_FEATURES, "rfm_rank")
 CLASSES = (1, 2, 3, 4, 5)
-GRID_FEATURES = ("monetary", "recency", "frequency")
+PLACE = [f"at_{c}" for c in RFM_FEATURES]
+BOX_ROWS = 2000
+MOST_BOXES = 8192
 
 
 def labelled_rows(snapshots: DataFrame, complete_features: bool = False) -> DataFrame:
@@ -84,6 +89,74 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _boxes(points: np.ndarray, count: int) -> np.ndarray:
+    """Cut space into at most ``count`` boxes that hold about equally many ``points``: (box, lower and upper edge, feature)."""
+    whole = np.array([[-np.inf] * len(PLACE), [np.inf] * len(PLACE)])
+    open_boxes, done = [(whole, points, count)], []
+    while open_boxes:
+        box, inside, parts = open_boxes.pop()
+        widest = int(np.argmax(np.ptp(inside, axis=0))) if len(inside) else 0
+        middle = np.median(inside[:, widest]) if len(inside) else 0.0
+        below = inside[:, widest] < middle
+        if parts < 2 or not below.any():
+            done.append(box)
+            continue
+        low, high = box.copy(), box.copy()
+        low[1, widest] = high[0, widest] = middle
+        open_boxes += [(low, inside[below], parts // 2), (high, inside[~below], parts - parts // 2)]
+    return np.array(done)
+
+
+def _in_boxes(boxes: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the ``box`` of each row; rows with a squared distance ``reach2`` come once for each box within it."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+                points = np.stack([batch[c].to_numpy() for c in PLACE], axis=1)
+                missing = np.array(batch["missing"].to_pylist())
+                reach = batch["reach2"].to_numpy() if "reach2" in batch.schema.names else None
+                for pattern in np.unique(missing):
+                    rows, cut = np.flatnonzero(missing == pattern), boxes[pattern]
+                    away, inside = np.zeros((len(rows), len(cut))), np.ones((len(rows), len(cut)), bool)
+                    for f in range(len(PLACE)):
+                        x, low, high = points[rows, f][:, None], cut[:, 0, f], cut[:, 1, f]
+                        if reach is None:
+                            inside &= (x >= low) & (x < high)
+                        else:
+                            away += np.maximum(np.maximum(low - x, x - high), 0) ** 2
+                    # A little slack, so that rounding never leaves a neighbour outside.
+                    row, box = np.nonzero(inside if reach is None else away <= reach[rows][:, None] * (1 + 1e-9) + 1e-9)
+                    yield batch.take(pa.array(rows[row])).append_column("box", pa.array(box.astype(np.int32)))
+    return assign
+
+
+def _nearest(k: int, bound_only: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` nearest training rows in a box of each test row there, or only the squared distance to the last."""
+    def search(tests: pa.Table, train: pa.Table) -> pa.Table:
+        train = train.sort_by([(f"t_{c}", "ascending") for c in SNAPSHOT_COLUMNS])
+        features = [(tests[c].to_numpy(), train[c].to_numpy()) for c in PLACE]
+        found, far = [], []
+        for start in range(0, tests.num_rows, 256):
+            d2 = np.zeros((min(256, tests.num_rows - start), train.num_rows))
+            for x, y in features:
+                d2 += (x[start:start + 256, None] - y) ** 2
+            every = np.arange(len(d2))
+            for _ in range(min(k, train.num_rows)):
+                best = d2.argmin(axis=1)  # the first of equally near ones
+                found.append((every + start, best, d2[every, best]))
+                d2[every, best] = np.inf
+            far.append(found[-1][2] if 0 < k <= train.num_rows else np.full(len(d2), np.inf))
+        if bound_only:
+            return tests.drop_columns(["box"]).append_column("reach2", pa.array(np.concatenate(far) if far else np.zeros(0)))
+        rows, near, d2 = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        hits = train.select([f"t_{c}" for c in SNAPSHOT_COLUMNS]).take(pa.array(near))
+        out = tests.select(["q"]).take(pa.array(rows)).append_column("d2", pa.array(d2))
+        for name in hits.column_names:
+            out = out.append_column(name, hits[name])
+        return out
+    return search
+
+
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 3) -> DataFrame:
     """Majority rank of the k nearest training rows (unscaled Euclidean) for every test row.
 
@@ -91,55 +164,39 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3) -> DataFrame:
     then remaining columns); vote ties go to the lower rank.  Training rows must have
     all seven features; a test row missing some is compared on the features it has.
     """
+    ship_package(train.sparkSession)
     ties = [F.col(f"t_{c}") for c in SNAPSHOT_COLUMNS]
-    # Of training rows with equal features only the first k can be among the nearest.
-    equal = Window.partitionBy(*[f"t_{c}" for c in RFM_FEATURES]).orderBy(*ties)
-    tr = (train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS])
-          .withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k).drop("_n"))
-    q = test.select(F.struct(*SNAPSHOT_COLUMNS).alias("q"), *RFM_FEATURES,
-                    F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in GRID_FEATURES]).alias("missing"))
 
-    widest = [F.max(F.greatest(*[F.abs(F.col(c).cast("double")) for c in GRID_FEATURES])).alias("m")]
-    span = train.agg(*widest).union(test.agg(*widest)).agg(F.max("m")).first()[0] or 1.0
-    top = max(math.ceil(math.log(2 * span + 1, 4)), 0)  # one cell of this grid holds every row
-    patterns = [r["missing"] for r in q.select("missing").distinct().collect()]  # at most 2 ** 3
+    def placed(rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Features as numbers; those that a test row misses are 0 for it and for what it is compared with."""
+        return rows.withColumns({f"at_{c}": F.when(F.substring("missing", i + 1, 1) == "1", F.lit(0.0))
+                                 .otherwise(F.col(prefix + c).cast("double")) for i, c in enumerate(RFM_FEATURES)})
 
-    def cell(value: Column) -> Column:
-        return F.floor((value.cast("double") + span) / F.pow(F.lit(4.0), F.col("level")))
-
-    def posted(rows: DataFrame, prefix: str = "") -> DataFrame:
-        """``rows`` once for each grid; features that a test row misses have one cell, 0."""
-        rows = rows.withColumn("level", F.explode(F.sequence(F.lit(-1), F.lit(top))))
-        return rows.withColumns({f"cell_{c}": F.when(F.substring("missing", i + 1, 1) == "1", F.lit(0))
-                                .otherwise(cell(F.col(prefix + c))) for i, c in enumerate(GRID_FEATURES)})
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in RFM_FEATURES])
+    q = placed(test.withColumn("missing", missing)).select(F.struct(*SNAPSHOT_COLUMNS).alias("q"), "missing", *PLACE)
+    patterns = [r["missing"] for r in q.select("missing").distinct().collect()] or ["0" * len(PLACE)]  # at most 2 ** 7
+    # Of training rows with equal features only the first k can be among the nearest.
+    equal = Window.partitionBy("missing", *PLACE).orderBy(*ties)
+    tr = (placed(train.select(*[F.col(c).alias(f"t_{c}") for c in SNAPSHOT_COLUMNS],
+                              F.explode(F.array(*map(F.lit, patterns))).alias("missing")), "t_")
+          .withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k).drop("_n"))
 
-    def dist2() -> Column:
-        total = F.lit(0.0)
-        for c in RFM_FEATURES:
-            d = F.col(c).cast("double") - F.col(f"t_{c}").cast("double")
-            total = total + F.coalesce(d * d, F.lit(0.0))
-        return total
-
-    place = ["missing", "level", *[f"cell_{c}" for c in GRID_FEATURES]]
-    grids = posted(tr.withColumn("missing", F.explode(F.array(*map(F.lit, patterns)))) if patterns
-                   else tr.withColumn("missing", F.lit("000")), "t_")
-    samples = (grids.withColumn("_n", F.row_number().over(Window.partitionBy(*place).orderBy(*ties)))
-               .filter(F.col("_n") <= k))
-    bounds = (posted(q).join(samples, place).groupBy("q", "level")
-              .agg(F.max(dist2()).alias("r2"), F.count(F.lit(1)).alias("n"))
-              .groupBy("q").agg(F.coalesce(F.min(F.when(F.col("n") >= k, F.col("r2"))), F.lit(float("inf"))).alias("r2")))
-
-    # A little slack, so that rounding never leaves a neighbour outside.
-    reach = F.least(F.sqrt("r2") * (1 + 1e-9) + 1e-9, F.lit(2 * span + 1))
-    level = F.greatest(F.lit(-1), F.least(F.lit(top), F.ceil(F.log(4.0, 2 * F.col("reach"))).cast("int")))
-    wide = q.join(bounds, "q").withColumn("reach", reach).withColumn("level", level)
-    for i, c in enumerate(GRID_FEATURES):
-        cells = F.sequence(cell(F.col(c) - F.col("reach")), cell(F.col(c) + F.col("reach")))
-        wide = wide.withColumn(f"cell_{c}", F.explode(F.when(F.substring("missing", i + 1, 1) == "1",
-                                                             F.array(F.lit(0).cast("long"))).otherwise(cells)))
-    pairs = (wide.join(grids, place).withColumn("d2", dist2())
-             .filter(F.col("d2") <= F.col("r2") * (1 + 1e-9) + 1e-9))
-    nearest = (pairs.withColumn("_r", F.row_number().over(Window.partitionBy("q").orderBy("d2", *ties)))
+    # The sample only decides where boxes end; any cut gives the same neighbours.
+    total = train.count()
+    sample = train.sample(min(1.0, 50_000 / max(total, 1)), seed=0).select(*[F.col(c).cast("double") for c in RFM_FEATURES])
+    points = np.array([tuple(r) for r in sample.collect()], float).reshape(-1, len(PLACE))
+    boxes = {p: _boxes(points * [c == "0" for c in p], min(-(-total // BOX_ROWS), MOST_BOXES)) for p in patterns}
+
+    def boxed(rows: DataFrame) -> DataFrame:
+        schema = T.StructType([*rows.schema.fields, T.StructField("box", T.IntegerType())])
+        return rows.mapInArrow(_in_boxes(boxes), schema)
+
+    there = boxed(tr).groupBy("missing", "box")
+    bounded = T.StructType([*q.schema.fields, T.StructField("reach2", T.DoubleType())])
+    reach = boxed(q).groupBy("missing", "box").cogroup(there).applyInArrow(_nearest(k, True), bounded)
+    pairs = T.StructType([q.schema["q"], T.StructField("d2", T.DoubleType()), *[tr.schema[f"t_{c}"] for c in SNAPSHOT_COLUMNS]])
+    near = boxed(reach).groupBy("missing", "box").cogroup(there).applyInArrow(_nearest(k, False), pairs)
+    nearest = (near.withColumn("_r", F.row_number().over(Window.partitionBy("q").orderBy("d2", *ties)))
                .filter(F.col("_r") <= k))
     votes = nearest.groupBy("q", "t_rfm_rank").agg(F.count(F.lit(1)).alias("_v"))
     wv = Window.partitionBy("q").orderBy(F.desc("_v"), F.asc("t_rfm_rank"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
@@ -46,6 +47,28 @@ def test_knn_with_equal_rows_missing_features_and_far_points(spark):
     assert {r.customer_id: r.prediction for r in got} == {row[0]: nearest(row) for row in test}
 
 
+def test_knn_searches_few_boxes(spark, monkeypatch):
+    # Made-up snapshots, in enough boxes that most of them are out of reach of a row.
+    monkeypatch.setattr(cl, "BOX_ROWS", 20)
+    draw = np.random.default_rng(5)
+    rows = [(i, dt.date(2024, 12, 31), int(draw.integers(400)), int(draw.integers(9)), float(draw.integers(900)),
+             1.0, 2.0, 3.0, 1.0, i % 5 + 1) for i in range(900)]
+    train, test = rows[:800], rows[800:]
+    schema = "customer_id long, record_date date, recency int, frequency int, monetary double, r_rank_norm double, " \
+             "f_rank_norm double, m_rank_norm double, rfm_score double, rfm_rank int"
+    expected = {}
+    for row in test:
+        near = sorted(train, key=lambda r: (sum((a - b) ** 2 for a, b in zip(row[2:9], r[2:9])), r[0]))[:3]
+        ranks = [r[9] for r in near]
+        expected[row[0]] = min(ranks, key=lambda r: (-ranks.count(r), r))
+    got = cl.knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)).collect()
+    assert {r.customer_id: r.prediction for r in got} == expected
+    boxes = cl._boxes(np.array([r[2:9] for r in train], float), 40)
+    points = np.array([r[2:9] for r in train], float)[:, None]
+    held = ((points >= boxes[:, 0]) & (points < boxes[:, 1])).all(axis=2)
+    assert (held.sum(axis=1) == 1).all() and held.sum(axis=0).max() <= 60
+
+
 def test_tree_quality_and_reload(spark, small_dir, scratch):
     report = {r.label: r for r in C.train_rank_classifier(spark, small_dir, f"{scratch}/tree").collect()}
     assert report["accuracy"].precision >= 0.75
